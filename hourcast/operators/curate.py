@@ -13,41 +13,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast import schema as S
-from hourcast.functions import columns as C
+from hourcast.functions.columns import quote, sql_double
 from hourcast.sources import messages as M
 
 
-def first_delivery(decoded: DataFrame, columns: dict[str, F.Column]) -> DataFrame:
-    """One row per ``(series_id, timestamp)``: the given columns of the
-    message with the lowest ``msg_id``.
+def first_delivery(decoded: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """One row per ``(series_id, timestamp)``: the given fields (name to SQL
+    expression over the decoded row) of the message with the lowest ``msg_id``.
 
     Messages without a usable time group under a NULL timestamp and are
     dropped after the aggregate; filtering them out first would make the
     optimizer parse every payload a second time inside the filter.
     """
-    packed = F.when(F.col("timestamp").isNotNull(), F.struct(*[c.alias(name) for name, c in columns.items()]))
-    winners = decoded.groupBy("series_id", "timestamp").agg(F.min_by(packed, F.col("msg_id")).alias("w"))
+    packed = "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")"
+    value = F.expr(f"CASE WHEN timestamp IS NOT NULL THEN {packed} END")
+    winners = decoded.groupBy("series_id", "timestamp").agg(F.min_by(value, F.col("msg_id")).alias("w"))
     return winners.filter(F.col("w").isNotNull()).select("series_id", "timestamp", "w.*")
 
 
-def energy_fields(extra: list[str] | None = None) -> dict[str, F.Column]:
+def payload_field(key: str) -> str:
+    return f"p.{quote(key)}"
+
+
+def energy_fields(extra: list[str] | None = None) -> dict[str, str]:
     names = S.ENERGY_USED + (extra or [])
-    return {S.curated_name(f): F.col("p").getField(f) for f in names}
+    return {S.curated_name(f): payload_field(f) for f in names}
 
 
 def energy_winners(messages: DataFrame, keep_message: bool = False) -> DataFrame:
     """First delivery of each energy hour, with the 16 used measures and the
     day-ahead price (needed by the null-hour purge)."""
-    cols = energy_fields([S.ENERGY_PRICE_DAY_AHEAD])
+    fields = energy_fields([S.ENERGY_PRICE_DAY_AHEAD])
     if keep_message:
-        cols["msg_id"] = F.col("msg_id")
-    return first_delivery(M.decode(messages, S.ENERGY), cols)
+        fields["msg_id"] = "msg_id"
+    return first_delivery(M.decode(messages, S.ENERGY), fields)
 
 
 def finish_energy(winners: DataFrame) -> DataFrame:
-    """Adds the coal total and fixes the curated column order."""
-    coal = C.coal_total(F.col("generation_fossil_hard_coal"), F.col("generation_fossil_brown_coal_lignite"))
-    return winners.withColumn("generation_coal_all", coal).select(*S.ENERGY_COLUMNS)
+    """Adds the coal total (hard coal plus lignite, NULL if either is NULL)
+    and fixes the curated column order."""
+    coal = "generation_fossil_hard_coal + generation_fossil_brown_coal_lignite AS generation_coal_all"
+    return winners.selectExpr(*[quote(c) for c in S.ENERGY_COLUMNS[:-1]], coal)
 
 
 def curate_energy(messages: DataFrame) -> DataFrame:
@@ -56,9 +62,9 @@ def curate_energy(messages: DataFrame) -> DataFrame:
     return finish_energy(energy_winners(messages))
 
 
-def weather_fields() -> dict[str, F.Column]:
+def weather_fields() -> dict[str, str]:
     return {
-        S.city_column(m, city): F.col("p").getField(S.city_column(m, city))
+        S.city_column(m, city): payload_field(S.city_column(m, city))
         for city in S.CITIES
         for m, _ in S.WEATHER_KEPT_MEASURES
     }
@@ -69,23 +75,46 @@ def weather_winners(messages: DataFrame) -> DataFrame:
     return first_delivery(M.decode(messages, S.WEATHER), weather_fields())
 
 
+def weather_feature_sql() -> list[str]:
+    """SQL select list turning first deliveries into the curated weather row:
+    outliers masked, UTC calendar parts, temperature ranges and the
+    population-weighted temperature."""
+    lo, hi = S.PRESSURE_RANGE
+    out = ["series_id", "timestamp"]
+    for city in S.CITIES:
+        for m, _ in S.WEATHER_KEPT_MEASURES:
+            c = quote(S.city_column(m, city))
+            if m == "pressure":
+                out.append(f"CASE WHEN {c} BETWEEN {lo} AND {hi} THEN {c} END AS {c}")
+            elif m == "wind_speed":
+                out.append(f"CASE WHEN {c} <= {sql_double(S.WIND_SPEED_MAX)} THEN {c} END AS {c}")
+            else:
+                out.append(c)
+    day = "date_from_unix_date(CAST(floor(unix_seconds(timestamp) / 86400) AS INT))"
+    hour = "CAST(pmod(floor(unix_seconds(timestamp) / 3600), 24) AS INT)"
+    out += [
+        f"dayofmonth({day}) AS day",
+        f"month({day}) AS month",
+        f"year({day}) AS year",
+        f"CASE dayofweek({day}) WHEN 6 THEN 2 WHEN 5 THEN 1 ELSE 0 END AS weekday",
+        f"{hour} AS hour",
+        f"CASE WHEN {hour} BETWEEN 9 AND 13 OR {hour} BETWEEN 17 AND 20 THEN 2"
+        f" WHEN {hour} BETWEEN 14 AND 16 THEN 1 ELSE 0 END AS business_hour",
+    ]
+    for city in S.CITIES:
+        out.append(f"abs(temp_max_{city} - temp_min_{city}) AS temp_range_{city}")
+    weights = S.temperature_weights()
+    out.append(" + ".join(f"temp_{c} * {sql_double(weights[c])}" for c in S.CITIES) + " AS temp_weighted")
+    return out
+
+
 def finish_weather(winners: DataFrame) -> DataFrame:
     """Masks outliers and derives calendar and temperature features.
 
     Masking follows de-duplication, so a bad first delivery beats a good
     duplicate. Calendar parts are UTC.
     """
-    masked = {}
-    for city in S.CITIES:
-        p = S.city_column("pressure", city)
-        w = S.city_column("wind_speed", city)
-        masked[p] = C.mask_pressure(F.col(p))
-        masked[w] = C.mask_wind(F.col(w))
-    out = winners.withColumns(masked)
-    out = out.withColumns(C.calendar_columns(F.col("timestamp")))
-    derived = {S.city_column("temp_range", c): C.temp_range(c) for c in S.CITIES}
-    out = out.withColumns(derived).withColumn("temp_weighted", C.temp_weighted())
-    return out.select(*S.WEATHER_COLUMNS)
+    return winners.selectExpr(*weather_feature_sql())
 
 
 def curate_weather(messages: DataFrame) -> DataFrame:

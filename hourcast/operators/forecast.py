@@ -8,9 +8,10 @@ price. A window is the steps of the last ``n`` complete rows of a series
 the price of the next complete row. Every merged row then stores the forecast
 made at the latest earlier complete row of its series, or 0 when none exists.
 
-Model parameters come from a small, fixed-size parameter table. They are read
-once per job behind a row-count check and inlined as literals, so scaling,
-projection and scoring are plain arithmetic inside generated code.
+Model parameters come from a small, fixed-size parameter table, read once per
+job behind a row-count check. Scaling is generated arithmetic; the two dense
+products (projection onto components, window scoring) run as Arrow-batched
+pandas UDFs doing one matrix product per batch.
 
 Per series the rows after de-duplication are bounded by the hours of the data
 span, so windows partition by ``series_id`` alone. Ordinals of complete rows
@@ -23,10 +24,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hourcast import schema as S
+from hourcast.functions.columns import quote, sql_double
 
 # Upper bound on parameter rows per load; the table is a fixed-size artifact.
 MAX_BUNDLE_ROWS = 200_000
@@ -138,43 +143,66 @@ def feature_values(bundle: Bundle) -> list[Column]:
 
 def is_complete(bundle: Bundle) -> Column:
     """Price and every model feature present."""
-    cond = F.col("price_actual").isNotNull()
-    for c in bundle.columns:
-        cond = cond & F.col(c).isNotNull()
-    return cond
+    cols = ["price_actual"] + bundle.columns
+    return F.expr(" AND ".join(f"{quote(c)} IS NOT NULL" for c in cols))
 
 
-def _array_literal(values) -> Column:
-    return F.array(*[F.lit(float(v)) for v in values])
-
-
-def _matrix_literal(rows) -> Column:
-    return F.array(*[_array_literal(r) for r in rows])
-
-
-def _dot(a: Column, b: Column) -> Column:
-    """Sum of element products, accumulated in index order."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
+def scaled_sql(bundle: Bundle) -> str:
+    """SQL array z with z_j = (x_j - offset_j) / scale_j."""
+    terms = [
+        f"(CAST({quote(c)} AS DOUBLE) - {sql_double(off)}) / {sql_double(sc)}"
+        for c, off, sc in zip(bundle.columns, bundle.x_offset, bundle.x_scale)
+    ]
+    return "array(" + ", ".join(terms) + ")"
 
 
 def scaled_values(bundle: Bundle) -> Column:
     """Array z with z_j = (x_j - offset_j) / scale_j."""
-    return F.array(
-        *[
-            (x - F.lit(off)) / F.lit(scale)
-            for x, off, scale in zip(feature_values(bundle), bundle.x_offset, bundle.x_scale)
-        ]
-    )
+    return F.expr(scaled_sql(bundle))
 
 
-def component_values(bundle: Bundle, z: Column) -> Column:
-    """Array of pc_i = sum over j of (z_j - mean_j) * loading_ij.
+def _batch_matrix_udf(width: int, apply, result_type: T.DataType):
+    """Pandas UDF over an array column: stacks the non-NULL arrays of an
+    Arrow batch into one matrix, applies ``apply`` to it and returns one
+    result per row (NULL where the input is NULL).
 
-    The loadings are one array literal and each component is a dot product,
-    so the generated code stays small whatever the feature count.
+    Everything the function uses is defined here, so it pickles by value and
+    executors need no copy of this package.
     """
-    centred = F.zip_with(z, _array_literal(bundle.pca_mean), lambda a, m: a - m)
-    return F.transform(_matrix_literal(bundle.loadings), lambda row: _dot(row, centred))
+
+    def run(values: pd.Series) -> pd.Series:
+        present = values.notna().to_numpy()
+        rows = values[present].to_numpy()
+        matrix = np.stack(rows).astype(np.float64) if len(rows) else np.empty((0, width))
+        result = apply(matrix)
+        out = np.empty(len(present), dtype=object)
+        out[:] = None
+        if result.ndim == 1:
+            out[present] = result
+        else:
+            out[np.flatnonzero(present)] = list(result)
+        return pd.Series(out)
+
+    return F.pandas_udf(run, result_type)
+
+
+def projector(bundle: Bundle):
+    """Vectorised projection of scaled feature arrays onto the bundle's
+    components: pc_i = sum over j of (z_j - mean_j) * loading_ij, one dense
+    matrix product per Arrow batch. The parameters travel with the function
+    (a few kilobytes, fixed by the feature count)."""
+    mean = np.asarray(bundle.pca_mean, dtype=np.float64)
+    loadings = np.asarray(bundle.loadings, dtype=np.float64).T
+    return _batch_matrix_udf(len(mean), lambda z: (z - mean) @ loadings, T.ArrayType(T.DoubleType()))
+
+
+def scorer(bundle: Bundle):
+    """Vectorised linear sequence model on flattened windows (step by step,
+    oldest first): bias plus the weighted sum of every value, converted back
+    to a price."""
+    weights = np.asarray([w for row in bundle.weights for w in row], dtype=np.float64)
+    bias, y_scale, y_offset = bundle.bias, bundle.y_scale, bundle.y_offset
+    return _batch_matrix_udf(len(weights), lambda x: (bias + x @ weights) * y_scale + y_offset, T.DoubleType())
 
 
 def scaled_target(bundle: Bundle, price: Column | None = None) -> Column:
@@ -189,23 +217,21 @@ def unscale_target(bundle: Bundle, y: Column) -> Column:
 def with_steps(merged: DataFrame, bundle: Bundle) -> DataFrame:
     """Adds ``complete``, ``scaled`` (z), ``pcs``, ``target_scaled`` and ``step``
     (all NULL on incomplete rows)."""
-    out = merged.withColumn("complete", is_complete(bundle))
-    out = out.withColumns(
-        {
-            "scaled": F.when(F.col("complete"), scaled_values(bundle)),
-            "target_scaled": F.when(F.col("complete"), scaled_target(bundle)),
-        }
+    ok = is_complete(bundle)
+    target = f"(price_actual - {sql_double(bundle.y_offset)}) / {sql_double(bundle.y_scale)}"
+    out = merged.select(
+        "*",
+        ok.alias("complete"),
+        F.when(ok, F.expr(scaled_sql(bundle))).alias("scaled"),
+        F.when(ok, F.expr(target)).alias("target_scaled"),
     )
-    out = out.withColumn("pcs", F.when(F.col("complete"), component_values(bundle, F.col("scaled"))))
-    step = F.concat(F.col("pcs"), F.array(F.col("target_scaled")))
-    return out.withColumn("step", F.when(F.col("complete"), step))
+    out = out.withColumn("pcs", projector(bundle)(F.col("scaled")))
+    return out.withColumn("step", F.expr("CASE WHEN complete THEN concat(pcs, array(target_scaled)) END"))
 
 
 def window_score(bundle: Bundle, flat: Column) -> Column:
-    """Linear sequence model on a flattened window (step by step, oldest
-    first): bias plus the weighted sum of every value, converted back to a price."""
-    weights = _array_literal([w for row in bundle.weights for w in row])
-    return unscale_target(bundle, F.lit(bundle.bias) + _dot(weights, flat))
+    """Forecast price of a flattened window column (NULL stays NULL)."""
+    return scorer(bundle)(flat)
 
 
 def score_rows(merged: DataFrame, bundle: Bundle, keep: list[str] | None = None) -> DataFrame:
@@ -217,6 +243,10 @@ def score_rows(merged: DataFrame, bundle: Bundle, keep: list[str] | None = None)
     row of the window), forecast (on complete rows with a window) and
     predicted_price (forecast of the latest earlier complete row; 0 if none
     or if that row had no window).
+
+    Only the narrow step rows are shuffled, once, by series. The alignment
+    window carries the previous complete row's window rather than its score,
+    so both scoring calls run after the last window and add no shuffle.
     """
     n = bundle.window_length
     keep = keep or []
@@ -227,20 +257,26 @@ def score_rows(merged: DataFrame, bundle: Bundle, keep: list[str] | None = None)
         F.sum(F.col("complete").cast("long")).over(by_time.rowsBetween(Window.unboundedPreceding, 0)),
     )
     by_ordinal = Window.partitionBy("series_id").orderBy("ordinal").rangeBetween(-(n - 1), 0)
-    steps = F.collect_list("step").over(by_ordinal)
-    oldest = F.min(F.when(F.col("complete"), F.col("timestamp"))).over(by_ordinal)
-    rows = rows.withColumns({"_win": steps, "_oldest": oldest})
-    full = F.col("complete") & (F.size("_win") == n)
     rows = rows.withColumns(
         {
-            "window": F.when(full, F.col("_win")),
-            "first_timestamp": F.when(full, F.col("_oldest")),
+            "_win": F.collect_list("step").over(by_ordinal),
+            "_oldest": F.min(F.when(F.col("complete"), F.col("timestamp"))).over(by_ordinal),
         }
+    )
+    full = F.col("complete") & (F.size("_win") == n)
+    rows = rows.withColumns(
+        {"window": F.when(full, F.col("_win")), "first_timestamp": F.when(full, F.col("_oldest"))}
     ).drop("_win", "_oldest")
-    rows = rows.withColumn("forecast", F.when(F.col("window").isNotNull(), window_score(bundle, F.flatten("window"))))
-    stored = F.when(F.col("complete"), F.coalesce(F.col("forecast"), F.lit(0.0)))
-    previous = F.last(stored, ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, -1))
-    return rows.withColumn("predicted_price", F.coalesce(previous, F.lit(0.0)))
+    latest = F.when(F.col("complete"), F.struct(F.col("window").alias("w")))
+    previous = F.last(latest, ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("_prev", previous.getField("w"))
+    score = scorer(bundle)
+    return rows.withColumns(
+        {
+            "forecast": score(F.flatten("window")),
+            "predicted_price": F.coalesce(score(F.flatten("_prev")), F.lit(0.0)),
+        }
+    ).drop("_prev")
 
 
 def predictions(merged: DataFrame, bundle: Bundle) -> DataFrame:

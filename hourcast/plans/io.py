@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hourcast import schema as S
 from hourcast.operators import forecast as FC
-from hourcast.plans import feeds, quality
+from hourcast.plans import feeds, forecasting, quality
 from hourcast.session import new_output_dir
 from hourcast.sources import files
 
@@ -90,7 +90,7 @@ def decode_merged(messages: DataFrame, bundle: FC.Bundle) -> DataFrame:
 
 def decode_merged_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged messages decoded for scoring; those lacking a model field are skipped."""
-    b = FC.load_bundle(spark.read.parquet(f"{data_dir.rstrip('/')}/model_bundles.parquet"))
+    b = forecasting.bundle(spark, data_dir)
     return decode_merged(merged_messages(feeds.join_feeds(spark, data_dir)), b)
 
 

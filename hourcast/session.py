@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Reads one Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
+    """Reads one Parquet table ``<data_dir>/<name>.parquet``; a known schema
+    spares reading it from the file footers."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -18,9 +18,31 @@ TOPIC_TABLES = {"energy": "energy_msgs", "weather": "weather_msgs"}
 MESSAGE_COLUMNS = ["msg_id", "series_id", "sent_at", "payload"]
 
 
+# Layout of a stored topic: offset, series, shard, arrival time and raw bytes.
+MESSAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("msg_id", T.LongType()),
+        T.StructField("series_id", T.LongType()),
+        T.StructField("shard", T.IntegerType()),
+        T.StructField("sent_at", T.TimestampType()),
+        T.StructField("payload", T.BinaryType()),
+    ]
+)
+
+
 def read_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    """All messages of one topic (``energy`` or ``weather``)."""
-    return read_table(spark, data_dir, TOPIC_TABLES[topic])
+    """All messages of one topic (``energy`` or ``weather``).
+
+    Payload parsing is the costliest step. A topic stored in fewer file
+    splits than the session's parallelism (a few large row groups) is spread
+    over the cores first; a large topic already has many splits and is read
+    as it is.
+    """
+    msgs = read_table(spark, data_dir, TOPIC_TABLES[topic], MESSAGE_SCHEMA)
+    target = spark.sparkContext.defaultParallelism
+    if msgs.rdd.getNumPartitions() < target:
+        msgs = msgs.repartition(target)
+    return msgs
 
 
 CORRUPT = "_corrupt_record"
