@@ -96,6 +96,21 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     return out.select("series_id", "month_start", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p10", "p50", "p90"])])
 
 
+# The first five messages of each topic by msg_id, in SQL over the topic tables.
+FEED_HEAD_SQL = """
+SELECT topic, msg_id, series_id, sent_at, rank FROM (
+  SELECT 'energy' AS topic, msg_id, series_id, sent_at,
+         CAST(row_number() OVER (ORDER BY msg_id) AS INTEGER) AS rank
+  FROM energy_msgs
+  UNION ALL
+  SELECT 'weather' AS topic, msg_id, series_id, sent_at,
+         CAST(row_number() OVER (ORDER BY msg_id) AS INTEGER) AS rank
+  FROM weather_msgs
+) AS heads
+WHERE rank <= 5
+"""
+
+
 def feed_head(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` messages of each topic in delivery order (a top-n per topic)."""
     parts = []
