@@ -3,7 +3,7 @@
 import math
 
 from hourcast.plans import feeds
-from tests import reference_impl as R
+from tests import brute_force as R
 
 
 def test_curate_energy_matches_python(spark, small_dir):

@@ -9,7 +9,7 @@ from hourcast.operators import quality as Q
 from hourcast.plans import quality
 from hourcast.sources import messages as M
 from hourcast import schema as S
-from tests import reference_impl as R
+from tests import brute_force as R
 
 BASE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourcast.operators import forecast as FC
 from hourcast.plans import feeds, forecasting
-from tests import reference_impl as R
+from tests import brute_force as R
 
 
 def mean_price_bundle(n):
