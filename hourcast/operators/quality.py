@@ -136,6 +136,7 @@ def late_arrivals(usable: DataFrame, topic: str, lateness_hours: float = 1.0,
                   block: int = MSG_BLOCK) -> DataFrame:
     """Per series in msg_id order: a message is late when its time is more
     than ``lateness_hours`` before the newest time among earlier messages.
+    Every series with a parseable message gets a row (``late`` may be 0).
 
     The running maximum is computed per msg_id block and carried across
     blocks with a window over one row per block.
@@ -156,7 +157,7 @@ def late_arrivals(usable: DataFrame, topic: str, lateness_hours: float = 1.0,
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(late, True)).alias("late"),
         F.max(F.when(late, F.col("_lag"))).alias("max_lag_hours"),
-    ).filter(F.col("late") > 0).select("topic", "series_id", "messages", "late", "max_lag_hours")
+    ).select("topic", "series_id", "messages", "late", "max_lag_hours")
 
 
 def replay_order(usable: DataFrame, block: int = MSG_BLOCK) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from hourcast import schema as S
 from hourcast.operators import curate as CU
 from hourcast.operators import quality as Q
-from hourcast.plans import feeds
+from hourcast.operators import forecast as FC
+from hourcast.plans import feeds, forecasting
 from hourcast.session import new_output_dir
 from hourcast.sources import messages as M
 
@@ -143,3 +144,38 @@ def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         (span - F.col("energy_hours")).cast("bigint").alias("missing_energy"),
         (span - F.col("weather_hours")).cast("bigint").alias("missing_weather"),
     )
+
+
+def shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns at each stage from raw messages to predictions.
+
+    One Spark job: every stage's count is an aggregate, and the aggregates
+    are stacked into one small table.
+    """
+    b = forecasting.bundle(spark, data_dir)
+    energy_msgs = M.read_topic(spark, data_dir, "energy")
+    weather_msgs = M.read_topic(spark, data_dir, "weather")
+    merged = feeds.join_feeds(spark, data_dir)
+    scored = FC.score_rows(merged, b)
+    stages = [
+        ("energy_messages", energy_msgs, len(M.MESSAGE_SCHEMA.fields)),
+        ("weather_messages", weather_msgs, len(M.MESSAGE_SCHEMA.fields)),
+        ("energy_objects", M.decode(energy_msgs, S.ENERGY).filter("is_object"), len(S.ENERGY.fields)),
+        ("weather_objects", M.decode(weather_msgs, S.WEATHER).filter("is_object"), len(S.WEATHER.fields)),
+        ("energy_curated", feeds.curate_energy(spark, data_dir), len(S.ENERGY_COLUMNS)),
+        ("weather_curated", feeds.curate_weather(spark, data_dir), len(S.WEATHER_COLUMNS)),
+        ("joined", merged, len(S.MERGED_COLUMNS)),
+        ("complete", merged.filter(FC.is_complete(b)), len(S.MERGED_COLUMNS)),
+        ("windows", scored.filter(F.col("window").isNotNull()), 4),
+        ("predictions", scored, len(S.PREDICTION_COLUMNS)),
+    ]
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("stage"), "rows", F.lit(cols).cast("int").alias("columns")
+        )
+        for name, df, cols in stages
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -74,14 +74,14 @@ def test_late_arrivals_and_replay_order_match_brute_force(spark, small_dir):
                 h = (newest - ts).total_seconds() / 3600
                 lag = h if lag is None else max(lag, h)
             newest = ts if newest is None else max(newest, ts)
-        if late:
-            expected_late[series] = (len(items), late, lag)
+        expected_late[series] = (len(items), late, lag)
     usable = M.usable(M.decode(M.read_topic(spark, small_dir, "weather"), S.WEATHER))
     # Small blocks force the carry across blocks to be exercised.
     got = {r.series_id: (r.messages, r.late, r.max_lag_hours) for r in Q.late_arrivals(usable, "weather", block=64).collect()}
     assert got.keys() == expected_late.keys()
     for k, (n, late, lag) in expected_late.items():
-        assert got[k][:2] == (n, late) and abs(got[k][2] - lag) < 1e-9
+        assert got[k][:2] == (n, late)
+        assert (lag is None and got[k][2] is None) or abs(got[k][2] - lag) < 1e-9
 
     expected_rank = {}
     for series, items in by_series.items():
