@@ -1,0 +1,44 @@
+"""Energy jobs compared value by value with their SQL statements run by DuckDB."""
+
+import math
+
+import duckdb
+import pytest
+
+from hourcast.plans import dashboard, energy_sql, feeds, quality
+
+
+@pytest.fixture(scope="module")
+def con(small_dir):
+    c = duckdb.connect()
+    c.execute(f"CREATE VIEW energy_msgs AS SELECT * FROM read_parquet('{small_dir}/energy_msgs.parquet')")
+    return c
+
+
+def same(a, b):
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float):
+        return math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12)
+    return a == b
+
+
+def compare(spark_rows, sql_rows, n_keys):
+    got = {tuple(r[:n_keys]): tuple(r[n_keys:]) for r in spark_rows}
+    want = {tuple(r[:n_keys]): tuple(r[n_keys:]) for r in sql_rows}
+    assert got.keys() == want.keys()
+    for k, row in want.items():
+        assert all(same(g, w) for g, w in zip(got[k], row)), (k, got[k], row)
+
+
+@pytest.mark.parametrize(
+    "job, sql, n_keys",
+    [
+        (feeds.curate_energy, energy_sql.CURATE_ENERGY_SQL, 2),
+        (quality.energy_null_hours, energy_sql.ENERGY_NULL_HOURS_SQL, 2),
+        (dashboard.hourly_price_grid, energy_sql.HOURLY_PRICE_GRID_SQL, 2),
+        (dashboard.daily_last_load, energy_sql.DAILY_LAST_LOAD_SQL, 2),
+    ],
+)
+def test_job_matches_sql(spark, small_dir, con, job, sql, n_keys):
+    compare([tuple(r) for r in job(spark, small_dir).collect()], con.execute(sql).fetchall(), n_keys)
