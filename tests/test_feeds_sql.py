@@ -1,17 +1,18 @@
-"""Energy jobs compared value by value with their SQL statements run by DuckDB."""
+"""Feed jobs compared value by value with their SQL statements run by DuckDB."""
 
 import math
 
 import duckdb
 import pytest
 
-from hourcast.plans import dashboard, energy_sql, feeds, quality
+from hourcast.plans import dashboard, energy_sql, feeds, quality, weather_sql
 
 
 @pytest.fixture(scope="module")
 def con(small_dir):
     c = duckdb.connect()
-    c.execute(f"CREATE VIEW energy_msgs AS SELECT * FROM read_parquet('{small_dir}/energy_msgs.parquet')")
+    for table in ("energy_msgs", "weather_msgs"):
+        c.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{small_dir}/{table}.parquet')")
     return c
 
 
@@ -38,6 +39,9 @@ def compare(spark_rows, sql_rows, n_keys):
         (quality.energy_null_hours, energy_sql.ENERGY_NULL_HOURS_SQL, 2),
         (dashboard.hourly_price_grid, energy_sql.HOURLY_PRICE_GRID_SQL, 2),
         (dashboard.daily_last_load, energy_sql.DAILY_LAST_LOAD_SQL, 2),
+        (feeds.curate_weather, weather_sql.CURATE_WEATHER_SQL, 2),
+        (feeds.join_feeds, weather_sql.JOIN_FEEDS_SQL, 2),
+        (quality.rows_with_nulls, weather_sql.ROWS_WITH_NULLS_SQL, 2),
     ],
 )
 def test_job_matches_sql(spark, small_dir, con, job, sql, n_keys):
