@@ -28,6 +28,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -44,3 +46,12 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-used folder below the shared folder, for one job's output."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes the DataFrame once to the shared checkpoint folder and returns
+    it with its lineage cut, for jobs that read the same input in several
+    passes: later passes read the written rows, and a lost executor does not
+    send them back to the raw messages."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
