@@ -22,13 +22,15 @@ def first_delivery(decoded: DataFrame, fields: dict[str, str]) -> DataFrame:
     expression over the decoded row) of the message with the lowest ``msg_id``.
 
     Messages without a usable time group under a NULL timestamp and are
-    dropped after the aggregate; filtering them out first would make the
-    optimizer parse every payload a second time inside the filter.
+    dropped after the aggregate. The output timestamp is taken from the
+    aggregated value, not from the grouping key, so that no filter on it
+    (such as the not-null filter a join infers) is pushed below the
+    aggregate, where it would parse every payload a second time.
     """
-    packed = "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")"
+    packed = "named_struct('timestamp', timestamp, " + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")"
     value = F.expr(f"CASE WHEN timestamp IS NOT NULL THEN {packed} END")
     winners = decoded.groupBy("series_id", "timestamp").agg(F.min_by(value, F.col("msg_id")).alias("w"))
-    return winners.filter(F.col("w").isNotNull()).select("series_id", "timestamp", "w.*")
+    return winners.filter(F.col("w").isNotNull()).select("series_id", "w.*")
 
 
 def payload_field(key: str) -> str:

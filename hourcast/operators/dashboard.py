@@ -9,7 +9,7 @@ empty ones with NULL metrics.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast import schema as S
@@ -52,14 +52,29 @@ def time_histogram(view: DataFrame, interval_seconds: int, metrics: dict[str, Co
     return view.groupBy(*keys, bucket).agg(*[m.alias(n) for n, m in metrics.items()])
 
 
+def fill_gaps(rows: DataFrame, time_col: str, step_seconds: int, values: list[str],
+              keys: list[str] | None = None) -> DataFrame:
+    """Adds the missing steps between consecutive rows of each key, with NULL
+    values, in one pass: each row also emits the empty steps up to the next
+    row of its key. Rows per key are bounded by its span over the step, and
+    the input is read once (no self-join)."""
+    keys = ["series_id"] if keys is None else keys
+    step = F.make_dt_interval(secs=F.lit(step_seconds))
+    rows = rows.withColumn("_next", F.lead(time_col).over(Window.partitionBy(*keys).orderBy(time_col)))
+    nxt = F.col("_next")
+    span = F.when(nxt.isNull(), F.array(F.col(time_col))).otherwise(
+        F.sequence(F.col(time_col), nxt - step, step)
+    )
+    out = rows.select(*keys, F.col(time_col).alias("_own"), *values, F.explode(span).alias(time_col))
+    own = F.col(time_col) == F.col("_own")
+    return out.select(*keys, time_col, *[F.when(own, F.col(v)).alias(v) for v in values])
+
+
 def fill_buckets(buckets: DataFrame, interval_seconds: int, keys: list[str] | None = None) -> DataFrame:
     """Adds the empty buckets between each key's first and last bucket, with
-    NULL metrics. The grid per key is bounded by its span over the interval."""
-    keys = ["series_id"] if keys is None else keys
-    step = F.make_dt_interval(secs=F.lit(interval_seconds))
-    bounds = buckets.groupBy(*keys).agg(F.min("bucket_start").alias("_lo"), F.max("bucket_start").alias("_hi"))
-    grid = bounds.select(*keys, F.explode(F.sequence("_lo", "_hi", step)).alias("bucket_start"))
-    return grid.join(buckets, [*keys, "bucket_start"], "left")
+    NULL metrics."""
+    values = [c for c in buckets.columns if c not in (keys or ["series_id"]) + ["bucket_start"]]
+    return fill_gaps(buckets, "bucket_start", interval_seconds, values, keys)
 
 
 def panel(view: DataFrame, interval_seconds: int, metrics: dict[str, Column]) -> DataFrame:
@@ -139,10 +154,7 @@ def auto_bucket_width(view: DataFrame, target: int = 100, widths_hours: list[int
 def hourly_grid(energy: DataFrame, column: str = "price_actual") -> DataFrame:
     """Every UTC hour of each series' span with the column's value at that
     hour, NULL where the hour is missing; nothing is interpolated."""
-    step = F.make_dt_interval(secs=F.lit(HOUR))
-    bounds = energy.groupBy("series_id").agg(
-        floor_to(F.min("timestamp"), HOUR).alias("_lo"), floor_to(F.max("timestamp"), HOUR).alias("_hi")
-    )
-    grid = bounds.select("series_id", F.explode(F.sequence("_lo", "_hi", step)).alias("hour_start"))
-    values = energy.select("series_id", F.col("timestamp").alias("hour_start"), column)
-    return grid.join(values, ["series_id", "hour_start"], "left")
+    hours = energy.select("series_id", floor_to(F.col("timestamp"), HOUR).alias("hour_start"),
+                          F.when(F.col("timestamp") == floor_to(F.col("timestamp"), HOUR), F.col(column)).alias(column))
+    hours = hours.groupBy("series_id", "hour_start").agg(F.max(column).alias(column))
+    return fill_gaps(hours, "hour_start", HOUR, [column])

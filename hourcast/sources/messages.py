@@ -41,7 +41,9 @@ def read_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     msgs = read_table(spark, data_dir, TOPIC_TABLES[topic], MESSAGE_SCHEMA)
     target = spark.sparkContext.defaultParallelism
     if msgs.rdd.getNumPartitions() < target:
-        msgs = msgs.repartition(target)
+        # Hash on the unique offset: balanced and deterministic without the
+        # per-partition sort a round-robin repartition does on wide rows.
+        msgs = msgs.repartition(target, "msg_id")
     return msgs
 
 
