@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hourcast import schema as S
 from hourcast.functions.columns import payload_text
+from hourcast.session import materialize
 from hourcast.sources import messages as M
 
 # Rows per block of consecutive msg_id in the blocked per-series orderings.
@@ -94,17 +95,20 @@ def payload_digest() -> Column:
     return F.sha2(F.col("payload"), 256)
 
 
-def delivery_report(usable: DataFrame, topic: str) -> DataFrame:
+def delivery_report(decoded: DataFrame, topic: str) -> DataFrame:
     """Per series: messages, distinct hours, exact re-sends of an earlier
-    payload of the same hour, and hours delivered with differing payloads.
+    payload of the same hour, and hours delivered with differing payloads,
+    over messages with a usable time.
 
     Three aggregation levels (payload, hour, series), each with a map-side
     partial step, so repeated deliveries collapse before any shuffle.
+    Messages without a usable time form NULL-time groups that are dropped
+    after the first level.
     """
-    by_payload = usable.groupBy("series_id", "timestamp", payload_digest().alias("_d")).agg(
-        F.count(F.lit(1)).alias("_n")
+    by_payload = decoded.groupBy("series_id", "timestamp", payload_digest().alias("_d")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count("timestamp").alias("_timed")
     )
-    by_hour = by_payload.groupBy("series_id", "timestamp").agg(
+    by_hour = by_payload.filter(F.col("_timed") > 0).groupBy("series_id", "timestamp").agg(
         F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_versions")
     )
     return by_hour.groupBy("series_id").agg(
@@ -116,11 +120,13 @@ def delivery_report(usable: DataFrame, topic: str) -> DataFrame:
     ).select("topic", "series_id", "messages", "hours", "resends", "revised_hours")
 
 
-def revision_report(usable: DataFrame, price: Column) -> DataFrame:
+def revision_report(decoded: DataFrame, price: Column) -> DataFrame:
     """Hours delivered with two or more distinct payloads: deliveries, first
-    and last msg_id and the price parsed from those two messages."""
+    and last msg_id and the price parsed from those two messages (messages
+    without a usable time form a NULL-time group, dropped here)."""
     d = payload_digest()
-    hours = usable.groupBy("series_id", "timestamp").agg(
+    hours = decoded.groupBy("series_id", "timestamp").agg(
+        F.count("timestamp").alias("_timed"),
         F.count(F.lit(1)).alias("deliveries"),
         F.min("msg_id").alias("first_msg_id"),
         F.max("msg_id").alias("last_msg_id"),
@@ -129,7 +135,8 @@ def revision_report(usable: DataFrame, price: Column) -> DataFrame:
         F.min(d).alias("_dmin"),
         F.max(d).alias("_dmax"),
     )
-    return hours.filter(F.col("_dmin") != F.col("_dmax")).drop("_dmin", "_dmax")
+    revised = (F.col("_timed") > 0) & (F.col("_dmin") != F.col("_dmax"))
+    return hours.filter(revised).drop("_dmin", "_dmax", "_timed")
 
 
 def late_arrivals(usable: DataFrame, topic: str, lateness_hours: float = 1.0,
@@ -139,10 +146,11 @@ def late_arrivals(usable: DataFrame, topic: str, lateness_hours: float = 1.0,
     Every series with a parseable message gets a row (``late`` may be 0).
 
     The running maximum is computed per msg_id block and carried across
-    blocks with a window over one row per block.
+    blocks with a window over one row per block. The narrow message rows are
+    written once, since both the block aggregate and the row pass read them.
     """
-    rows = usable.select("series_id", "msg_id", "timestamp").withColumn(
-        "_blk", F.floor(F.col("msg_id") / block)
+    rows = materialize(
+        usable.select("series_id", "msg_id", "timestamp").withColumn("_blk", F.floor(F.col("msg_id") / block))
     )
     blocks = rows.groupBy("series_id", "_blk").agg(F.max("timestamp").alias("_bmax"))
     earlier_blocks = Window.partitionBy("series_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
@@ -168,8 +176,8 @@ def replay_order(usable: DataFrame, block: int = MSG_BLOCK) -> DataFrame:
     group counts gives each group's offset, and ranks are numbered within a
     group, so neither a busy series nor a busy hour lands in one task whole.
     """
-    rows = usable.select("series_id", "msg_id", "timestamp").withColumn(
-        "_blk", F.floor(F.col("msg_id") / block)
+    rows = materialize(
+        usable.select("series_id", "msg_id", "timestamp").withColumn("_blk", F.floor(F.col("msg_id") / block))
     )
     groups = rows.groupBy("series_id", "timestamp", "_blk").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("series_id").orderBy("timestamp", "_blk").rowsBetween(Window.unboundedPreceding, -1)

@@ -93,10 +93,11 @@ def actual_vs_forecast(spark: SparkSession, data_dir: str, bundle_id: int = FC.D
     return FC.actual_vs_forecast(rows, b)
 
 
-def all_actual_vs_forecast(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
-    """actual_vs_forecast for every bundle, sharing one shuffle of the merged rows.
-    ``keep`` names merged columns to carry along."""
-    merged = merged_by_series(spark, data_dir)
+def all_actual_vs_forecast(spark: SparkSession, data_dir: str, keep: list[str] | None = None,
+                           merged: DataFrame | None = None) -> DataFrame:
+    """actual_vs_forecast for every bundle over the same merged rows (their
+    curation stages are shared). ``keep`` names merged columns to carry along."""
+    merged = merged if merged is not None else merged_by_series(spark, data_dir)
     parts = []
     for _, b in sorted(bundles(spark, data_dir).items()):
         rows = FC.score_rows(merged, b, keep=keep)

@@ -78,15 +78,15 @@ def weather_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-sends and revisions per topic and series."""
-    return Q.delivery_report(_usable(spark, data_dir, "energy"), "energy").unionByName(
-        Q.delivery_report(_usable(spark, data_dir, "weather"), "weather")
+    return Q.delivery_report(_decoded(spark, data_dir, "energy"), "energy").unionByName(
+        Q.delivery_report(_decoded(spark, data_dir, "weather"), "weather")
     )
 
 
 def energy_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy hours delivered with differing payloads, and the price moves between deliveries."""
-    usable = _usable(spark, data_dir, "energy")
-    return Q.revision_report(usable, F.col("p").getField(S.ENERGY_TARGET))
+    decoded = _decoded(spark, data_dir, "energy")
+    return Q.revision_report(decoded, F.col("p").getField(S.ENERGY_TARGET))
 
 
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,3 +99,47 @@ def test_delivery_report_counts(spark, small_dir):
     curated = quality.feed_coverage_gaps(spark, small_dir).collect()
     for c in curated:
         assert energy[c.series_id].hours == c.energy_hours
+
+
+def _timed_payloads(path, time_key):
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(path).to_pydict()
+    decoded = R.decoded_messages(path)
+    out = []
+    for (msg_id, series, obj), payload in zip(decoded, table["payload"]):
+        if obj is None:
+            continue
+        ts = R.parse_time(obj.get(time_key))
+        if ts is not None:
+            out.append((series, ts, msg_id, payload, obj))
+    return out
+
+
+def test_delivery_and_revision_reports_match_brute_force(spark, small_dir):
+    rows = _timed_payloads(f"{small_dir}/energy_msgs.parquet", S.ENERGY_TIME_KEY)
+    per_series, per_hour = {}, {}
+    for series, ts, msg_id, payload, obj in rows:
+        per_hour.setdefault((series, ts), []).append((msg_id, payload, obj))
+    for (series, ts), items in per_hour.items():
+        s = per_series.setdefault(series, [0, 0, 0, 0])
+        payloads = [p for _, p, _ in items]
+        s[0] += len(items)
+        s[1] += 1
+        s[2] += len(items) - len(set(payloads))
+        s[3] += len(set(payloads)) >= 2
+    got = {r.series_id: [r.messages, r.hours, r.resends, r.revised_hours]
+           for r in quality.duplicate_delivery_report(spark, small_dir).collect() if r.topic == "energy"}
+    assert got == per_series
+
+    expected = {}
+    for (series, ts), items in per_hour.items():
+        if len({p for _, p, _ in items}) < 2:
+            continue
+        items.sort(key=lambda r: r[0])
+        price = lambda obj: R.number(obj, S.ENERGY_TARGET)
+        expected[(series, ts.replace(tzinfo=None))] = (
+            len(items), items[0][0], items[-1][0], price(items[0][2]), price(items[-1][2]))
+    got = {(r.series_id, r.timestamp): (r.deliveries, r.first_msg_id, r.last_msg_id, r.first_price, r.last_price)
+           for r in quality.energy_revision_report(spark, small_dir).collect()}
+    assert got == expected

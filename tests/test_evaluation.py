@@ -21,7 +21,7 @@ def test_split_cutoffs_are_exact_hours(spark):
     df = spark.createDataFrame([(0,), (10 * 3600,)], "s long").select(F.timestamp_seconds("s").alias("timestamp"))
     c1, c2 = E.split_cutoffs(df)
     # 0.70 and 0.85 of a ten-hour span, truncated to the hour: 7 h and 8 h.
-    assert (c1, c2) == (7 * 3_600_000_000, 8 * 3_600_000_000)
+    assert tuple(spark.range(1).select(c1, c2).first()) == (7 * 3_600_000_000, 8 * 3_600_000_000)
 
 
 def test_scaler_and_pca_match_numpy(spark, small_dir):
