@@ -14,23 +14,34 @@ from pyspark.sql import functions as F
 from hourcast import schema as S
 from hourcast.functions.columns import floor_to
 from hourcast.operators import dashboard as D
+from hourcast.operators import curate as CU
+from hourcast.operators import forecast as FC
 from hourcast.operators.forecast import DEFAULT_BUNDLE
 from hourcast.plans import feeds, forecasting
+from hourcast.session import materialize
 
 DEFAULT_INTERVAL_HOURS = 24
 
 
 def serving_view(spark: SparkSession, data_dir: str, columns: list[str], with_predictions: bool,
                  bundle_id: int = DEFAULT_BUNDLE) -> DataFrame:
-    """The serving union, limited to the keys and the given columns."""
+    """The serving union, limited to the keys and the given columns.
+
+    With predictions, the curated feeds feed both the union and the merged
+    rows the forecast reads, so they are written once and read twice rather
+    than parsed from the raw messages twice.
+    """
     energy = feeds.curate_energy(spark, data_dir)
     weather = feeds.curate_weather(spark, data_dir)
+    if with_predictions:
+        energy, weather = materialize(energy), materialize(weather)
     parts = [
         energy.select(*S.KEYS, *[c for c in columns if c in energy.columns]),
         weather.select(*S.KEYS, *[c for c in columns if c in weather.columns]),
     ]
     if with_predictions:
-        parts.append(forecasting.batch_forecast(spark, data_dir, bundle_id))
+        b = forecasting.bundle(spark, data_dir, bundle_id)
+        parts.append(FC.predictions(CU.join_feeds(energy, weather), b))
     return D.serving_union(*parts)
 
 
