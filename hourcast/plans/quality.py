@@ -179,3 +179,24 @@ def shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def arrival_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per topic and series: how far behind its event time each usable
+    message arrives (broker arrival minus event time, in hours), as the exact
+    count and maximum and approximate 50th, 90th and 99th percentiles (rank
+    error at most n / accuracy). Guides the watermark delay of the streams."""
+    parts = []
+    for topic in ("energy", "weather"):
+        rows = _decoded(spark, data_dir, topic)
+        delay = (F.unix_micros("sent_at") - F.unix_micros("timestamp")) / F.lit(3.6e9)
+        q = F.percentile_approx(delay, [0.5, 0.9, 0.99], accuracy)
+        out = rows.groupBy("series_id").agg(
+            F.count(delay).alias("n"), q.alias("_q"), F.max(delay).alias("max_hours")
+        ).filter(F.col("n") > 0)
+        parts.append(out.select(
+            F.lit(topic).alias("topic"), "series_id", "n",
+            F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"), F.col("_q")[2].alias("p99_hours"),
+            "max_hours",
+        ))
+    return parts[0].unionByName(parts[1])

@@ -143,3 +143,22 @@ def test_delivery_and_revision_reports_match_brute_force(spark, small_dir):
     got = {(r.series_id, r.timestamp): (r.deliveries, r.first_msg_id, r.last_msg_id, r.first_price, r.last_price)
            for r in quality.energy_revision_report(spark, small_dir).collect()}
     assert got == expected
+
+
+def test_arrival_delay_quantiles_are_data_ranks(spark, small_dir):
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(f"{small_dir}/weather_msgs.parquet").to_pydict()
+    sent = dict(zip(table["msg_id"], table["sent_at"]))
+    delays = {}
+    for series, ts, msg_id, _, _ in _timed_payloads(f"{small_dir}/weather_msgs.parquet", S.WEATHER_TIME_KEY):
+        delays.setdefault(series, []).append((sent[msg_id] - ts).total_seconds() / 3600)
+    rows = [r for r in quality.arrival_delay_quantiles(spark, small_dir).collect() if r.topic == "weather"]
+    assert {r.series_id for r in rows} == set(delays)
+    for r in rows:
+        values = sorted(delays[r.series_id])
+        n = len(values)
+        assert r.n == n and abs(r.max_hours - values[-1]) < 1e-9
+        for q, got in ((0.5, r.p50_hours), (0.9, r.p90_hours), (0.99, r.p99_hours)):
+            ranks = [i + 1 for i, v in enumerate(values) if abs(v - got) < 1e-9]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
