@@ -139,7 +139,7 @@ def revision_report(decoded: DataFrame, price: Column) -> DataFrame:
     return hours.filter(revised).drop("_dmin", "_dmax", "_timed")
 
 
-def late_arrivals(usable: DataFrame, topic: str, lateness_hours: float = 1.0,
+def late_arrivals(decoded: DataFrame, topic: str, lateness_hours: float = 1.0,
                   block: int = MSG_BLOCK) -> DataFrame:
     """Per series in msg_id order: a message is late when its time is more
     than ``lateness_hours`` before the newest time among earlier messages.
@@ -148,9 +148,11 @@ def late_arrivals(usable: DataFrame, topic: str, lateness_hours: float = 1.0,
     The running maximum is computed per msg_id block and carried across
     blocks with a window over one row per block. The narrow message rows are
     written once, since both the block aggregate and the row pass read them.
+    Messages without a usable time keep a NULL time: they count for nothing
+    and never move the running maximum.
     """
     rows = materialize(
-        usable.select("series_id", "msg_id", "timestamp").withColumn("_blk", F.floor(F.col("msg_id") / block))
+        decoded.select("series_id", "msg_id", "timestamp").withColumn("_blk", F.floor(F.col("msg_id") / block))
     )
     blocks = rows.groupBy("series_id", "_blk").agg(F.max("timestamp").alias("_bmax"))
     earlier_blocks = Window.partitionBy("series_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
@@ -162,33 +164,34 @@ def late_arrivals(usable: DataFrame, topic: str, lateness_hours: float = 1.0,
     late = F.col("_lag") > F.lit(lateness_hours)
     return rows.groupBy("series_id").agg(
         F.lit(topic).alias("topic"),
-        F.count(F.lit(1)).alias("messages"),
+        F.count("timestamp").alias("messages"),
         F.count(F.when(late, True)).alias("late"),
         F.max(F.when(late, F.col("_lag"))).alias("max_lag_hours"),
-    ).select("topic", "series_id", "messages", "late", "max_lag_hours")
+    ).filter(F.col("messages") > 0).select("topic", "series_id", "messages", "late", "max_lag_hours")
 
 
-def replay_order(usable: DataFrame, block: int = MSG_BLOCK) -> DataFrame:
+def replay_order(decoded: DataFrame, block: int = MSG_BLOCK) -> DataFrame:
     """1-based position of each message within its series ordered by event
     time, ties by msg_id.
 
     Rows are grouped by (series, time, msg_id block); a window over those
     group counts gives each group's offset, and ranks are numbered within a
     group, so neither a busy series nor a busy hour lands in one task whole.
+    Messages without a usable time count for nothing and get no rank.
     """
     rows = materialize(
-        usable.select("series_id", "msg_id", "timestamp").withColumn("_blk", F.floor(F.col("msg_id") / block))
+        decoded.select("series_id", "msg_id", "timestamp").withColumn("_blk", F.floor(F.col("msg_id") / block))
     )
-    groups = rows.groupBy("series_id", "timestamp", "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    groups = rows.groupBy("series_id", "timestamp", "_blk").agg(F.count("timestamp").alias("_n"))
     before = Window.partitionBy("series_id").orderBy("timestamp", "_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = groups.select(
         "series_id", "timestamp", "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
     )
     rows = rows.join(offsets, ["series_id", "timestamp", "_blk"])
     within = Window.partitionBy("series_id", "timestamp", "_blk").orderBy("msg_id")
-    return rows.select(
-        "series_id", "msg_id", "timestamp", (F.col("_off") + F.row_number().over(within)).alias("replay_rank")
-    )
+    rank = F.when(F.col("timestamp").isNotNull(), F.col("_off") + F.row_number().over(within))
+    ranked = rows.select("series_id", "msg_id", "timestamp", rank.alias("replay_rank"))
+    return ranked.filter(F.col("replay_rank").isNotNull())
 
 
 def _sql_type(dt) -> str:

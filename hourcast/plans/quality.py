@@ -18,10 +18,6 @@ def _decoded(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     return M.decode(M.read_topic(spark, data_dir, topic), S.FEEDS[topic])
 
 
-def _usable(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    return M.usable(_decoded(spark, data_dir, topic))
-
-
 def malformed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that cannot be used (not a JSON object, or no parseable time), with the reason."""
     return Q.malformed(_decoded(spark, data_dir, "energy"), "energy").unionByName(
@@ -91,14 +87,14 @@ def energy_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and series, messages arriving more than one hour behind the newest time seen."""
-    return Q.late_arrivals(_usable(spark, data_dir, "energy"), "energy").unionByName(
-        Q.late_arrivals(_usable(spark, data_dir, "weather"), "weather")
+    return Q.late_arrivals(_decoded(spark, data_dir, "energy"), "energy").unionByName(
+        Q.late_arrivals(_decoded(spark, data_dir, "weather"), "weather")
     )
 
 
 def weather_replay_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay position of each weather message within its series, by event time then msg_id."""
-    return Q.replay_order(_usable(spark, data_dir, "weather"))
+    return Q.replay_order(_decoded(spark, data_dir, "weather"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

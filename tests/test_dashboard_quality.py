@@ -75,9 +75,9 @@ def test_late_arrivals_and_replay_order_match_brute_force(spark, small_dir):
                 lag = h if lag is None else max(lag, h)
             newest = ts if newest is None else max(newest, ts)
         expected_late[series] = (len(items), late, lag)
-    usable = M.usable(M.decode(M.read_topic(spark, small_dir, "weather"), S.WEATHER))
+    decoded = M.decode(M.read_topic(spark, small_dir, "weather"), S.WEATHER)
     # Small blocks force the carry across blocks to be exercised.
-    got = {r.series_id: (r.messages, r.late, r.max_lag_hours) for r in Q.late_arrivals(usable, "weather", block=64).collect()}
+    got = {r.series_id: (r.messages, r.late, r.max_lag_hours) for r in Q.late_arrivals(decoded, "weather", block=64).collect()}
     assert got.keys() == expected_late.keys()
     for k, (n, late, lag) in expected_late.items():
         assert got[k][:2] == (n, late)
@@ -87,7 +87,7 @@ def test_late_arrivals_and_replay_order_match_brute_force(spark, small_dir):
     for series, items in by_series.items():
         for rank, (msg_id, _) in enumerate(sorted(items, key=lambda r: (r[1], r[0])), start=1):
             expected_rank[msg_id] = rank
-    got_rank = {r.msg_id: r.replay_rank for r in Q.replay_order(usable, block=64).collect()}
+    got_rank = {r.msg_id: r.replay_rank for r in Q.replay_order(decoded, block=64).collect()}
     assert got_rank == expected_rank
 
 
