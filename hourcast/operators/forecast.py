@@ -279,6 +279,83 @@ def score_rows(merged: DataFrame, bundle: Bundle, keep: list[str] | None = None)
     ).drop("_prev")
 
 
+def score_bundles(merged: DataFrame, bundles: list[Bundle], keep: list[str] | None = None) -> DataFrame:
+    """score_rows for several bundles in one pass, one row per merged row and
+    bundle (with ``bundle_id``).
+
+    Bundles over the same features and window length share one shuffle, one
+    sort and one set of window frames: each carries its own step, window and
+    scores side by side, and the rows are split per bundle at the end.
+    Bundles of different shapes are scored separately and stacked.
+    """
+    keep = keep or []
+    first = bundles[0]
+    if any(b.columns != first.columns or b.window_length != first.window_length for b in bundles):
+        parts = [
+            score_rows(merged, b, keep).withColumns(
+                {"bundle_id": F.lit(b.bundle_id).cast("bigint"), "window_length": F.lit(b.window_length)}
+            )
+            for b in bundles
+        ]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+    n = first.window_length
+    ok = is_complete(first)
+    targets = [f"(price_actual - {sql_double(b.y_offset)}) / {sql_double(b.y_scale)}" for b in bundles]
+    base = merged.select(
+        *S.KEYS, "price_actual", *keep, ok.alias("complete"),
+        *[F.when(ok, F.expr(scaled_sql(b))).alias(f"_z{i}") for i, b in enumerate(bundles)],
+        *[F.when(ok, F.expr(t)).alias(f"_y{i}") for i, t in enumerate(targets)],
+    )
+    steps = base.select(
+        *S.KEYS, "price_actual", *keep, "complete",
+        *[
+            F.when(F.col("complete"), F.concat(projector(b)(F.col(f"_z{i}")), F.array(F.col(f"_y{i}")))).alias(f"_s{i}")
+            for i, b in enumerate(bundles)
+        ],
+    )
+    by_time = Window.partitionBy("series_id").orderBy("timestamp")
+    rows = steps.withColumn(
+        "ordinal", F.sum(F.col("complete").cast("long")).over(by_time.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    by_ordinal = Window.partitionBy("series_id").orderBy("ordinal").rangeBetween(-(n - 1), 0)
+    frames = {f"_c{i}": F.collect_list(f"_s{i}").over(by_ordinal) for i in range(len(bundles))}
+    frames["_oldest"] = F.min(F.when(F.col("complete"), F.col("timestamp"))).over(by_ordinal)
+    rows = rows.withColumns(frames)
+    full = F.col("complete") & (F.size("_c0") == n)
+    windows = {f"_w{i}": F.when(full, F.col(f"_c{i}")) for i in range(len(bundles))}
+    windows["first_timestamp"] = F.when(full, F.col("_oldest"))
+    rows = rows.withColumns(windows)
+    latest = F.when(F.col("complete"), F.struct(*[F.col(f"_w{i}").alias(f"w{i}") for i in range(len(bundles))]))
+    rows = rows.withColumn(
+        "_prev", F.last(latest, ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    )
+    scores = {}
+    for i, b in enumerate(bundles):
+        score = scorer(b)
+        scores[f"_f{i}"] = score(F.flatten(f"_w{i}"))
+        scores[f"_p{i}"] = F.coalesce(score(F.flatten(F.col("_prev").getField(f"w{i}"))), F.lit(0.0))
+    rows = rows.withColumns(scores)
+    per_bundle = F.array(
+        *[
+            F.struct(
+                F.lit(b.bundle_id).cast("bigint").alias("bundle_id"),
+                F.lit(n).alias("window_length"),
+                F.col(f"_s{i}").alias("step"),
+                F.col(f"_w{i}").alias("window"),
+                F.col(f"_f{i}").alias("forecast"),
+                F.col(f"_p{i}").alias("predicted_price"),
+            )
+            for i, b in enumerate(bundles)
+        ]
+    )
+    return rows.select(
+        *S.KEYS, "price_actual", "complete", "ordinal", "first_timestamp", *keep, F.inline(per_bundle)
+    )
+
+
 def predictions(merged: DataFrame, bundle: Bundle) -> DataFrame:
     """The stored forecast of every merged row: series_id, timestamp, predicted_price."""
     return score_rows(merged, bundle).select(*S.KEYS, "predicted_price")
@@ -286,11 +363,15 @@ def predictions(merged: DataFrame, bundle: Bundle) -> DataFrame:
 
 def actual_vs_forecast(scored: DataFrame, bundle: Bundle, keep: list[str] | None = None) -> DataFrame:
     """Complete rows whose latest earlier complete row made a forecast (its
-    ordinal exceeds the window length), paired with that forecast."""
-    has_prior = F.col("complete") & (F.col("ordinal") > F.lit(bundle.window_length))
+    ordinal exceeds the window length), paired with that forecast. Scored
+    rows of several bundles carry their own ``bundle_id``."""
+    several = "bundle_id" in scored.columns
+    n = F.col("window_length") if several else F.lit(bundle.window_length)
+    has_prior = F.col("complete") & (F.col("ordinal") > n)
+    bundle_id = F.col("bundle_id") if several else F.lit(bundle.bundle_id).cast("bigint")
     return scored.filter(has_prior).select(
         *S.KEYS,
-        F.lit(bundle.bundle_id).cast("bigint").alias("bundle_id"),
+        bundle_id.alias("bundle_id"),
         F.col("price_actual").alias("actual"),
         F.col("predicted_price").alias("predicted"),
         (F.col("predicted_price") - F.col("price_actual")).alias("error"),

@@ -73,12 +73,9 @@ def sequence_windows(spark: SparkSession, data_dir: str, bundle_id: int = FC.DEF
 
 def score_windows(spark: SparkSession, data_dir: str, bundle_ids: list[int] | None = None) -> DataFrame:
     """Forecast of every window for each bundle (all bundles by default)."""
-    merged = merged_by_series(spark, data_dir)
-    parts = []
-    for bid, b in sorted(bundles(spark, data_dir, bundle_ids).items()):
-        rows = FC.score_rows(merged, b).filter(F.col("forecast").isNotNull())
-        parts.append(rows.select(F.lit(bid).cast("bigint").alias("bundle_id"), *S.KEYS, "forecast"))
-    return _union(parts)
+    loaded = [b for _, b in sorted(bundles(spark, data_dir, bundle_ids).items())]
+    rows = FC.score_bundles(merged_by_series(spark, data_dir), loaded)
+    return rows.filter(F.col("forecast").isNotNull()).select("bundle_id", *S.KEYS, "forecast")
 
 
 def batch_forecast(spark: SparkSession, data_dir: str, bundle_id: int = FC.DEFAULT_BUNDLE) -> DataFrame:
@@ -98,11 +95,9 @@ def all_actual_vs_forecast(spark: SparkSession, data_dir: str, keep: list[str] |
     """actual_vs_forecast for every bundle over the same merged rows (their
     curation stages are shared). ``keep`` names merged columns to carry along."""
     merged = merged if merged is not None else merged_by_series(spark, data_dir)
-    parts = []
-    for _, b in sorted(bundles(spark, data_dir).items()):
-        rows = FC.score_rows(merged, b, keep=keep)
-        parts.append(FC.actual_vs_forecast(rows, b, keep))
-    return _union(parts)
+    loaded = [b for _, b in sorted(bundles(spark, data_dir).items())]
+    rows = FC.score_bundles(merged, loaded, keep=keep)
+    return FC.actual_vs_forecast(rows, loaded[0], keep)
 
 
 def contiguous_windows(spark: SparkSession, data_dir: str, bundle_id: int = FC.DEFAULT_BUNDLE) -> DataFrame:
@@ -130,10 +125,3 @@ def complete_merged_rows(spark: SparkSession, data_dir: str, bundle_id: int = FC
     )
     windows = F.greatest(F.col("complete") - F.lit(b.window_length - 1), F.lit(0)).cast("bigint")
     return counts.withColumn("windows", windows)
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
