@@ -234,6 +234,19 @@ def window_score(bundle: Bundle, flat: Column) -> Column:
     return scorer(bundle)(flat)
 
 
+def by_series(steps: DataFrame) -> DataFrame:
+    """Hash-partitions step rows by series into the session's shuffle
+    partition count. The stage after it (window frames and vectorised
+    scoring) is CPU-bound; an explicit count keeps adaptive execution from
+    merging its small shuffle partitions into a few tasks."""
+    spark = steps.sparkSession
+    try:
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        n = spark.sparkContext.defaultParallelism
+    return steps.repartition(n, "series_id")
+
+
 def score_rows(merged: DataFrame, bundle: Bundle, keep: list[str] | None = None) -> DataFrame:
     """Windows, forecasts and stored predictions for every merged row.
 
@@ -250,7 +263,7 @@ def score_rows(merged: DataFrame, bundle: Bundle, keep: list[str] | None = None)
     """
     n = bundle.window_length
     keep = keep or []
-    rows = with_steps(merged, bundle).select(*S.KEYS, "price_actual", "complete", "step", *keep)
+    rows = by_series(with_steps(merged, bundle).select(*S.KEYS, "price_actual", "complete", "step", *keep))
     by_time = Window.partitionBy("series_id").orderBy("timestamp")
     rows = rows.withColumn(
         "ordinal",
@@ -317,7 +330,7 @@ def score_bundles(merged: DataFrame, bundles: list[Bundle], keep: list[str] | No
         ],
     )
     by_time = Window.partitionBy("series_id").orderBy("timestamp")
-    rows = steps.withColumn(
+    rows = by_series(steps).withColumn(
         "ordinal", F.sum(F.col("complete").cast("long")).over(by_time.rowsBetween(Window.unboundedPreceding, 0))
     )
     by_ordinal = Window.partitionBy("series_id").orderBy("ordinal").rangeBetween(-(n - 1), 0)
