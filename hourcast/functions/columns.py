@@ -117,13 +117,6 @@ def temp_weighted(cities: list[str] | None = None) -> Column:
     return total
 
 
-def sum_in_order(terms: list[Column]) -> Column:
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
-
-
 def quote(name: str) -> str:
     """Backtick-quoted identifier for SQL text."""
     return "`" + name.replace("`", "``") + "`"
@@ -132,7 +125,3 @@ def quote(name: str) -> str:
 def sql_double(x: float) -> str:
     """Exact SQL double literal (shortest round-trip spelling)."""
     return f"CAST('{float(x)!r}' AS DOUBLE)" if x != x or x in (float("inf"), float("-inf")) else f"{float(x)!r}D"
-
-
-def sql_array(values) -> str:
-    return "array(" + ", ".join(sql_double(v) for v in values) + ")"
