@@ -11,6 +11,7 @@ from hourcast.operators import dashboard as D
 from hourcast.operators import reshape as R
 from hourcast.plans import feeds
 from hourcast.session import read_table
+from hourcast.sources import keyed
 
 KELVIN = 273.15
 
@@ -132,3 +133,24 @@ def read_topic_from_offset(spark: SparkSession, data_dir: str, topic: str = "ene
         msgs = msgs.filter(F.col("msg_id") > F.lit(int(start)))
     text = F.call_function("make_valid_utf8", F.col("payload").cast("string"))
     return msgs.select("msg_id", "series_id", "sent_at", text.alias("text"))
+
+
+POSITION_SCHEMA = "topic string, position bigint"
+
+
+def stored_position(spark: SparkSession, position_table: str, topic: str) -> str | int:
+    """The committed msg_id of a topic in a position table, or 'earliest'."""
+    rows = keyed.current(spark, position_table, POSITION_SCHEMA).filter(F.col("topic") == topic).collect()
+    return rows[0]["position"] if rows else "earliest"
+
+
+def resume_topic(spark: SparkSession, data_dir: str, topic: str, position_table: str) -> DataFrame:
+    """Messages of a topic after its committed position (all when none is stored)."""
+    return read_topic_from_offset(spark, data_dir, topic, stored_position(spark, position_table, topic))
+
+
+def commit_position(spark: SparkSession, position_table: str, topic: str, consumed: DataFrame) -> None:
+    """Stores the highest msg_id of the consumed messages as the topic's position
+    (nothing changes when none were consumed)."""
+    latest = consumed.agg(F.max("msg_id").alias("position")).filter(F.col("position").isNotNull())
+    keyed.merge(spark, position_table, latest.select(F.lit(topic).alias("topic"), "position"), ["topic"], "upsert")

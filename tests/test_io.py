@@ -35,3 +35,19 @@ def test_published_energy_keeps_nulls_and_parses_back(spark, tiny_dir):
     out = energy.select(*S.KEYS, files.json_text(energy, keep_nulls=True).alias("value"))
     back = out.select(files.json_decode(F.col("value"), S.energy_table_schema()).alias("r")).select("r.*")
     assert same_rows(back, energy)
+
+
+def test_topic_reading_resumes_after_committed_position(spark, tiny_dir):
+    import tempfile
+
+    from hourcast.plans import reports
+
+    table = tempfile.mkdtemp(prefix="positions-") + "/positions"
+    everything = reports.resume_topic(spark, tiny_dir, "energy", table)
+    ids = sorted(r.msg_id for r in everything.select("msg_id").collect())
+    first = everything.filter(F.col("msg_id") <= ids[len(ids) // 2])
+    reports.commit_position(spark, table, "energy", first)
+    rest = reports.resume_topic(spark, tiny_dir, "energy", table)
+    assert sorted(r.msg_id for r in rest.select("msg_id").collect()) == ids[len(ids) // 2 + 1:]
+    reports.commit_position(spark, table, "energy", rest)
+    assert reports.resume_topic(spark, tiny_dir, "energy", table).count() == 0
