@@ -17,20 +17,28 @@ from hourcast.functions.columns import quote, sql_double
 from hourcast.sources import messages as M
 
 
+# Grouping key standing in for "no usable time": those messages are left out
+# of the minimum below, so a real reading at this instant is never hidden.
+NO_TIME = "TIMESTAMP '0001-01-01 00:00:00 UTC'"
+
+
 def first_delivery(decoded: DataFrame, fields: dict[str, str]) -> DataFrame:
     """One row per ``(series_id, timestamp)``: the given fields (name to SQL
     expression over the decoded row) of the message with the lowest ``msg_id``.
 
-    Messages without a usable time group under a NULL timestamp and are
-    dropped after the aggregate. The output timestamp is taken from the
-    aggregated value, not from the grouping key, so that no filter on it
-    (such as the not-null filter a join infers) is pushed below the
-    aggregate, where it would parse every payload a second time.
+    Messages without a usable time are grouped under a stand-in key, ignored
+    by the minimum and dropped after the aggregate; filtering them out first
+    would make the optimizer parse every payload a second time inside the
+    filter. The key is therefore never NULL, so joins on it infer no
+    not-null filter to push below the aggregate, and the output keeps its
+    known hash partitioning on ``(series_id, timestamp)``, which the feed
+    join reuses without another shuffle.
     """
-    packed = "named_struct('timestamp', timestamp, " + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")"
-    value = F.expr(f"CASE WHEN timestamp IS NOT NULL THEN {packed} END")
-    winners = decoded.groupBy("series_id", "timestamp").agg(F.min_by(value, F.col("msg_id")).alias("w"))
-    return winners.filter(F.col("w").isNotNull()).select("series_id", "w.*")
+    packed = F.expr("named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")")
+    first_id = F.when(F.col("timestamp").isNotNull(), F.col("msg_id"))
+    key = F.coalesce(F.col("timestamp"), F.expr(NO_TIME)).alias("timestamp")
+    winners = decoded.groupBy("series_id", key).agg(F.min_by(packed, first_id).alias("w"))
+    return winners.filter(F.col("w").isNotNull()).select("series_id", "timestamp", "w.*")
 
 
 def payload_field(key: str) -> str:
