@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ WIDTH = 24
 #: Lengths of character n-grams, a mark at either end of the word included.
 SPANS = (3, 4, 5)
 #: Labelled texts used for training, at most, of each class and in characters.
-MOST_TOXIC, MOST_CLEAN, MOST_CHARS = 1_500, 3_000, 20_000
+MOST_TOXIC, MOST_CLEAN, MOST_CHARS = 800, 1_200, 20_000
 #: Bytes of text scored at once in a task.
 HELD = 1_500_000
 
@@ -169,7 +170,7 @@ def windows_of(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(inside < lengths[text][:, None], (np.cumsum(lengths) - lengths)[text][:, None] + inside, -1), text
 
 
-def train(texts: list[str], labels: np.ndarray, rounds: int = 12) -> Network:
+def train(texts: list[str], labels: np.ndarray, steps: int = 300) -> Network:
     """Fits the network on labelled texts.
 
     Only whole texts have labels, so each round takes, from every text, the
@@ -199,12 +200,12 @@ def train(texts: list[str], labels: np.ndarray, rounds: int = 12) -> Network:
     suspicion = np.append(network.inputs(numbers, weights)[:, 0], 0)[windows].max(axis=1)
     moments = {name: (np.zeros_like(v), np.zeros_like(v)) for name, v in network.p.items()}
     step = 0
-    for number in range(rounds):
-        if number:
+    while step < steps:
+        if step:
             suspicion = network.logits(network.project(network.inputs(numbers, weights)), windows)
         ranked = np.lexsort((-suspicion, text))
         place = np.arange(len(text)) - np.searchsorted(text[ranked], text[ranked])
-        taken = ranked[place < np.where(labels[text[ranked]] > 0, 1, 3)]
+        taken = ranked[place < np.where(labels[text[ranked]] > 0, 1, 2)]
         clean = np.flatnonzero(labels[text] == 0)
         taken = np.concatenate([taken, rng.choice(clean, min(len(clean), len(taken)), replace=False)])
         rng.shuffle(taken)
@@ -255,7 +256,7 @@ def train_on(docs: DataFrame, labels: DataFrame) -> Network:
 
 def _scored(network: Network, batch: pa.RecordBatch, text: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Parts of a batch of bounded text, with the scores of their rows."""
-    chars = np.cumsum(np.asarray(pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0)))
+    chars = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0)))
     starts = np.flatnonzero(np.diff(chars // HELD, prepend=-1))
     for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
         part = batch.slice(start, end - start)
