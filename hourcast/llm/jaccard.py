@@ -22,6 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -146,7 +147,7 @@ def _scatter(buckets: int, words: int):
         docs, tokens, counts, held = [], [], [], 0
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1)
-            chars = np.cumsum(np.asarray(pa.compute.fill_null(pa.compute.binary_length(texts), 0)))
+            chars = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0)))
             chunk = chars // CHUNK
             for start, length in zip(*_runs(chunk), strict=True):
                 found, sizes = shingle_sets(texts.slice(start, length).to_pylist(), words)
@@ -174,13 +175,13 @@ def _share(buckets: int):
 
     def share(table: pa.Table) -> pa.Table:
         out = []
-        listed = pa.compute.is_valid(table.column("docs"))
+        listed = pc.is_valid(table.column("docs"))
         for row in table.filter(listed).select(["docs", "sets", "sizes"]).to_batches():
             for i in range(row.num_rows):
                 out.append(_packed([{k: row.column(k)[i].values for k in ("docs", "sets", "sizes")} | {"bucket": 0}]))
         frequent = np.unique(_flat(table, "frequent", np.int64))
-        rest = table.filter(pa.compute.is_valid(table.column("tokens")))
-        spread = np.asarray(pa.compute.fill_null(rest.column("spread"), False))
+        rest = table.filter(pc.is_valid(table.column("tokens")))
+        spread = np.asarray(pc.fill_null(rest.column("spread"), False))
         for hot in (True, False):
             part = rest.filter(pa.array(spread == hot))
             tokens, sets, sizes = _flat(part, "tokens", np.int64), _flat(part, "sets", np.int64), _flat(part, "sizes", np.int32)
@@ -261,8 +262,8 @@ def _leading_out(entries: DataFrame, percent: int) -> DataFrame:
     blocks_of = ["token", "group", "size_block", "place_block"]
     entries = entries.withColumns({
         "reach": reach,
-        "size_block": F.floor(F.log2("size") * 4).cast("int"),
-        "place_block": F.floor(F.log2(reach) * 4).cast("int"),
+        "size_block": F.floor(F.log2("size") * 2).cast("int"),
+        "place_block": F.floor(F.log2(reach)).cast("int"),
     })
     blocks = entries.groupBy(*blocks_of).agg(
         F.min("size").alias("least"), F.max("size").alias("most"), F.max("reach").alias("reach")

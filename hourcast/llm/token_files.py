@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -18,7 +20,9 @@ from hourcast.llm.tables import shuffle_partitions
 #: Ids in a block, at least; a document is never split between blocks.
 BLOCK = 262_144
 #: Words whose ids a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
+#: A full stop or comma that ends a word.
+_LAST_STOP = re.compile(rb"[.,](?=\s)(?<=[a-z].)")
 
 _encoders: dict[str, tuple] = {}
 
@@ -44,11 +48,15 @@ def unpack_ids(packed: bytes, width: int, start: int, length: int) -> np.ndarray
 
 
 def _encoder(path: str) -> tuple:
+    """The tokenizer, the words it has encoded, and whether it ignores the case
+    of A-Z and keeps a full stop apart from the word before it."""
     if path not in _encoders:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        _encoders[path] = Tokenizer.from_file(path), {}
+        tokenizer = Tokenizer.from_file(path)
+        whole, *parts = (e.ids for e in tokenizer.encode_batch(["The End.", "the", "end", "."], add_special_tokens=False))
+        _encoders[path] = tokenizer, {}, whole == [i for part in parts for i in part]
     return _encoders[path]
 
 
@@ -56,16 +64,18 @@ def encode(texts: list[str | None], path: str) -> list[bytes]:
     """Ids of each text as 32-bit integers.
 
     For tokenizers that never join across white space: words between ASCII
-    white space are encoded once per worker and remembered.
+    white space are encoded once per worker and remembered. Where the tokenizer
+    allows it, words that differ only in case or a last stop are one.
     """
-    tokenizer, known = _encoder(path)
-    words = [(text or "").encode("utf-8", "replace").split() for text in texts]
+    tokenizer, known, folds = _encoder(path)
+    raw = [(text or "").encode("utf-8", "replace") for text in texts]
+    words = [(_LAST_STOP.sub(rb" \g<0>", text.lower()) if folds else text).split() for text in raw]
     new = list(set(chain.from_iterable(words)).difference(known))
     if len(known) + len(new) > REMEMBERED:
         known.clear()
         new = list(set(chain.from_iterable(words)))
     encoded = tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-    known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, encoded, strict=True))
+    known.update((word, array("I", e.ids).tobytes()) for word, e in zip(new, encoded, strict=True))
     return [b"".join(map(known.__getitem__, text)) for text in words]
 
 
@@ -80,7 +90,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
     ``packed`` holds ``n_tokens`` ids of ``width`` bits. Spark commits the
     files, so tasks can be repeated, on any file system that Spark writes.
     """
-    tokenizer, _ = _encoder(tokenizer_file)
+    tokenizer, *_ = _encoder(tokenizer_file)
     width = max(int(max(tokenizer.get_vocab().values(), default=0)), end_id).bit_length()
     end = np.array([end_id], "<u4").tobytes()
     names = ["slot", "block", "start", "n_tokens", "width", "doc_ids", "offsets", "packed"]

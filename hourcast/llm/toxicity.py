@@ -43,6 +43,11 @@ def words_of(text: str | None) -> list[bytes]:
 def features(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Vector numbers of each word (the word itself, then its n-grams) and
     their weights. Unused places have weight 0."""
+    parts = [_features(words[at : at + 5000]) for at in range(0, max(len(words), 1), 5000)]
+    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+
+
+def _features(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     letters = np.zeros((len(words), WIDTH + 2), np.uint64)
     letters[:, 0] = 1
     letters[:, 1:-1] = words.astype(f"S{WIDTH}").view(np.uint8).reshape(-1, WIDTH)
@@ -62,7 +67,7 @@ def features(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             inside = np.arange(mixed.shape[1])[None, :] + k <= sizes[:, None]
             numbers += list(mixed.T)
             weights += list((inside / np.sqrt(known)[:, None]).T)
-    return np.array(numbers, np.int64).T, np.array(weights, np.float32).T
+    return np.array(numbers, np.int32).T, np.array(weights, np.float32).T
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -83,7 +88,12 @@ class Network:
         self.p["out_bias"][:] = -1
 
     def inputs(self, numbers: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        return np.einsum("wk,wkd->wd", weights, self.p["vectors"][numbers])
+        """Word inputs, a bounded number of words at once."""
+        out = np.empty((len(numbers), INPUT), np.float32)
+        for at in range(0, len(numbers), 5000):
+            part = slice(at, at + 5000)
+            out[part] = np.einsum("wk,wkd->wd", weights[part], self.p["vectors"][numbers[part]])
+        return out
 
     def run(self, side: str, gates: np.ndarray, trace: list | None = None) -> np.ndarray:
         """States of one direction: gates (time, window, 3 * STATE) are the
@@ -231,10 +241,9 @@ def score_texts(network: Network, texts: list[str | None]) -> np.ndarray:
     numbered: dict[bytes, int] = {}
     words = np.array([numbered.setdefault(word, len(numbered)) for words in split for word in words], np.int64)
     vocabulary = np.array(list(numbered), f"S{WIDTH}")
-    inputs = [network.inputs(*features(vocabulary[at : at + 5000])) for at in range(0, len(vocabulary), 5000)]
     places, text = windows_of(lengths)
     windows = np.where(places >= 0, np.append(words, 0)[places], len(vocabulary))
-    logits = network.logits(network.project(np.concatenate([np.zeros((0, INPUT)), *inputs])), windows)
+    logits = network.logits(network.project(network.inputs(*features(vocabulary))), windows)
     return _sigmoid(np.maximum.reduceat(logits, np.searchsorted(text, np.arange(len(texts)))).astype(np.float64))
 
 

@@ -24,18 +24,22 @@ def winnowed(text: Column) -> Column:
     words have one gram or window of what there is; NULL counts as empty.
     """
     words = F.split(F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACES)), "[ \t-\r]+")
-    shifted = lambda a, by: F.slice(a, by + 1, F.greatest(F.size(a), F.lit(1)))
+
+    def joined(values: Column, by: int, join) -> Column:
+        """Each value joined with the one ``by`` places on, if there is one."""
+        return _let(values, lambda a: F.zip_with(a, F.slice(a, by + 1, F.greatest(F.size(a), F.lit(1))), join))
+
     whole = lambda a, span: F.slice(a, 1, F.greatest(F.size(a) - (span - 1), F.lit(1)))
     grams = F.transform(words, lambda w: F.xxhash64(w))
     for step in range(GRAM_STEPS):
-        grams = _let(grams, lambda a, by=2**step: F.zip_with(a, shifted(a, by), lambda x, y: F.xxhash64(x, y)))
+        grams = joined(grams, 2**step, lambda x, y: F.xxhash64(x, y))
     last = 2**PLACE_BITS - 1
     coded = F.transform(
         _let(grams, lambda a: whole(a, 2**GRAM_STEPS)),
         lambda h, i: F.shiftleft(F.shiftrightunsigned(h, PLACE_BITS + 1), PLACE_BITS).bitwiseOR((F.lit(last) - i % last).cast("long")),
     )
     for step in range(WINDOW_STEPS):
-        coded = _let(coded, lambda a, by=2**step: F.zip_with(a, shifted(a, by), lambda x, y: F.least(x, y)))
+        coded = joined(coded, 2**step, lambda x, y: F.least(x, y))
     return F.array_distinct(_let(coded, lambda a: whole(a, 2**WINDOW_STEPS)))
 
 
