@@ -57,13 +57,14 @@ def fill_gaps(rows: DataFrame, time_col: str, step_seconds: int, values: list[st
     """Adds the missing steps between consecutive rows of each key, with NULL
     values, in one pass: each row also emits the empty steps up to the next
     row of its key. Rows per key are bounded by its span over the step, and
-    the input is read once (no self-join)."""
+    the input is read once (no self-join). Steps are counted on the epoch, so
+    clock changes of the session's time zone do not move them."""
     keys = ["series_id"] if keys is None else keys
-    step = F.make_dt_interval(secs=F.lit(step_seconds))
+    step = step_seconds * 1_000_000
     rows = rows.withColumn("_next", F.lead(time_col).over(Window.partitionBy(*keys).orderBy(time_col)))
     nxt = F.col("_next")
     span = F.when(nxt.isNull(), F.array(F.col(time_col))).otherwise(
-        F.sequence(F.col(time_col), nxt - step, step)
+        F.transform(F.sequence(F.unix_micros(time_col), F.unix_micros(nxt) - step, F.lit(step)), lambda t: F.timestamp_micros(t))
     )
     out = rows.select(*keys, F.col(time_col).alias("_own"), *values, F.explode(span).alias(time_col))
     own = F.col(time_col) == F.col("_own")

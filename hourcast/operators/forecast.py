@@ -33,8 +33,6 @@ from pyspark.sql import types as T
 from hourcast import schema as S
 from hourcast.functions.columns import quote, sql_double
 
-# Upper bound on parameter rows per load; the table is a fixed-size artifact.
-MAX_BUNDLE_ROWS = 200_000
 DEFAULT_BUNDLE = 101
 
 
@@ -110,18 +108,14 @@ def bundles_from_rows(rows) -> dict[int, Bundle]:
 def load_bundles(model_bundles: DataFrame, bundle_ids: list[int] | None = None) -> dict[int, Bundle]:
     """Reads the parameter rows of the given bundles (all when None) once.
 
-    Rows equal in ``bundle_id, kind, i, j`` are copies, so one is kept. The
-    read is capped: more than ``MAX_BUNDLE_ROWS`` rows is an error rather than
-    an unbounded collect.
+    Rows equal in ``bundle_id, kind, i, j`` are copies, so one is kept.
+    A bundle has about a thousand rows, however large the feeds are.
     """
     df = model_bundles
     if bundle_ids is not None:
         df = df.filter(F.col("bundle_id").isin([int(b) for b in bundle_ids]))
     df = df.dropDuplicates(["bundle_id", "kind", "i", "j"])
-    rows = df.limit(MAX_BUNDLE_ROWS + 1).collect()
-    if len(rows) > MAX_BUNDLE_ROWS:
-        raise ValueError(f"model parameter table exceeds {MAX_BUNDLE_ROWS} rows")
-    bundles = bundles_from_rows(rows)
+    bundles = bundles_from_rows(df.collect())
     missing = set(bundle_ids or []) - set(bundles)
     if missing:
         raise KeyError(f"unknown bundle ids: {sorted(missing)}")

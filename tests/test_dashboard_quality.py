@@ -162,3 +162,16 @@ def test_arrival_delay_quantiles_are_data_ranks(spark, small_dir):
         for q, got in ((0.5, r.p50_hours), (0.9, r.p90_hours), (0.99, r.p99_hours)):
             ranks = [i + 1 for i, v in enumerate(values) if abs(v - got) < 1e-9]
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_daily_steps_ignore_clock_changes(spark):
+    days = [1679702400 + 86400 * n for n in (0, 3)] + [1698451200 + 86400 * n for n in (0, 3)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Madrid")
+    try:
+        rows = spark.createDataFrame([(i // 2, day, 1) for i, day in enumerate(days)], "series_id long, s long, v int")
+        filled = D.fill_gaps(rows.selectExpr("series_id", "timestamp_seconds(s) AS t", "v"), "t", 86400, ["v"])
+        found = sorted(r.s for r in filled.selectExpr("unix_seconds(t) AS s").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == [days[0] + 86400 * n for n in range(4)] + [days[2] + 86400 * n for n in range(4)]
