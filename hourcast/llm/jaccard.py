@@ -33,8 +33,9 @@ from hourcast.llm.tables import connected_components, shuffle_partitions, stored
 FLUSH = 2_000_000
 #: Characters hashed at once within a task.
 CHUNK = 4_000_000
-#: A shingle in so many sets of one flush is frequent: its rows are spread.
-FREQUENT = 512
+#: Rows of one shingle that its bucket takes, about. A shingle that would
+#: exceed this if all flushes held it as often as one does is spread instead.
+ONE_SHINGLE = 4_000_000
 #: Frequency given to those shingles, which come last in every set.
 LAST = 2**31 - 1
 #: Characters behind one bucket of the shingle count, about a million shingles.
@@ -119,7 +120,7 @@ def _dealt(bucket: np.ndarray, owner: np.ndarray, tokens: np.ndarray, sets: np.n
         yield _packed(rows)
 
 
-def _scatter(buckets: int, words: int):
+def _scatter(buckets: int, words: int, frequent_from: int):
     """Task function: documents to shingles, packed by shingle bucket."""
 
     def flush(docs: list, tokens: list, counts: list) -> Iterator[pa.RecordBatch]:
@@ -135,7 +136,7 @@ def _scatter(buckets: int, words: int):
         bucket = tokens % buckets
         ordered = np.sort(tokens)
         first, often = _runs(ordered)
-        frequent = ordered[first[often >= FREQUENT]]
+        frequent = ordered[first[often >= frequent_from]]
         if len(frequent):
             hot = np.isin(tokens, frequent)
             yield _packed([{"bucket": int(t % buckets), "frequent": [t]} for t in frequent.tolist()])
@@ -298,8 +299,9 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     chars = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(shuffle_partitions(spark), chars // BUCKET_CHARS)
+    frequent_from = max(ONE_SHINGLE // max(chars // BUCKET_CHARS, 1), 2)
     packed = stored(
-        docs.mapInArrow(_scatter(buckets, words), PACKED).groupBy("bucket").applyInArrow(_share(buckets), PACKED), "shingles"
+        docs.mapInArrow(_scatter(buckets, words, frequent_from), PACKED).groupBy("bucket").applyInArrow(_share(buckets), PACKED), "shingles"
     )
     members = packed.where("docs IS NOT NULL").select(F.inline(F.arrays_zip("docs", "sets", "sizes"))).toDF("doc_id", "set_id", "n_shingles")
     sets = stored(
@@ -314,11 +316,10 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     )
     hubs = entries.groupBy("token").agg(
         F.count("*").alias("n"), F.min(F.struct((F.col("own") / F.col("size")).alias("share"), "set_id")).alias("hub")
-    ).where("n > 1").select("token", F.col("hub.set_id").alias("hub"))
-    nearest = (
-        entries.join(hubs, "token").where("set_id != hub").groupBy("set_id", "hub").count()
-        .groupBy(F.col("set_id").alias("a")).agg(F.max(F.struct("count", "hub")).alias("best")).select("a", F.col("best.hub").alias("b"))
-    )
+    ).where("n > 1").select("token", F.col("hub.set_id").alias("hub"), (-F.col("hub.share")).alias("central"))
+    votes = entries.join(hubs, "token").where("set_id != hub").groupBy("set_id", "hub").agg(F.count("*").alias("n"), F.max("central").alias("central"))
+    chosen = votes.groupBy("set_id").agg(F.max(F.struct("n", "central", "hub")).alias("closest"), F.max(F.struct("central", "n", "hub")).alias("middle"))
+    nearest = chosen.select(F.col("set_id").alias("a"), F.explode(F.array_distinct(F.array("closest.hub", "middle.hub"))).alias("b"))
     links = stored(_verified(nearest, sets, percent), "hub-links")
     groups = connected_components(links)
     grouped = entries.join(groups, F.col("set_id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "set_id"))
