@@ -277,10 +277,13 @@ def _leading_out(entries: DataFrame, percent: int) -> DataFrame:
         & (100 * F.col("most_a") >= percent * F.col("least_b"))
         & (100 * F.col("most_b") >= percent * F.col("least_a"))
         & ((100 + percent) * F.least("reach_a", "reach_b") >= percent * (F.col("least_a") + F.col("least_b")))
-    ).select("token", *(f"{c}_{s}" for s in "ab" for c in blocks_of[1:]))
-    for s in "ab":
+    )
+    for s, other in ("ab", "ba"):
         side = entries.select("token", *(F.col(c).alias(f"{c}_{s}") for c in blocks_of[1:]), F.col("set_id").alias(s), F.col("size").alias(f"s_{s}"), F.col("reach").alias(f"r_{s}"))
-        opened = opened.join(side, ["token", *(f"{c}_{s}" for c in blocks_of[1:])])
+        # Only the sets that can be similar to one in the other block leave their own.
+        opened = opened.join(side, ["token", *(f"{c}_{s}" for c in blocks_of[1:])]).where(
+            (100 + percent) * F.least(f"r_{s}", f"reach_{other}") >= percent * (F.col(f"s_{s}") + F.col(f"least_{other}"))
+        )
     return opened.where((100 + percent) * F.least("r_a", "r_b") >= percent * (F.col("s_a") + F.col("s_b"))).select("a", "b").distinct()
 
 
