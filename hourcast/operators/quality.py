@@ -38,11 +38,14 @@ def count_nulls(columns: list[str]) -> Column:
     return total
 
 
+#: What an energy hour needs: the curated measures and the day-ahead price.
+ENERGY_NEEDED = [*S.ENERGY_MEASURE_COLUMNS, S.curated_name(S.ENERGY_PRICE_DAY_AHEAD)]
+
+
 def energy_null_hours(winners: DataFrame) -> DataFrame:
     """Energy hours whose first delivery misses any of the 16 curated
     measures or the day-ahead price, with how many are missing."""
-    cols = S.ENERGY_MEASURE_COLUMNS + [S.curated_name(S.ENERGY_PRICE_DAY_AHEAD)]
-    n_null = count_nulls(cols).alias("n_null")
+    n_null = count_nulls(ENERGY_NEEDED).alias("n_null")
     return winners.select(*S.KEYS, n_null).filter(F.col("n_null") > 0)
 
 

@@ -17,16 +17,9 @@ def merged_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.join_feeds(spark, data_dir)
 
 
-# Parameters already read, per session, table folder and bundle selection: the
-# fitted artifacts are loaded once and reused by every job of the session.
-_LOADED: dict[tuple, dict[int, FC.Bundle]] = {}
-
-
 def bundles(spark: SparkSession, data_dir: str, bundle_ids: list[int] | None = None) -> dict[int, FC.Bundle]:
-    key = (id(spark), data_dir.rstrip("/"), tuple(sorted(bundle_ids)) if bundle_ids else None)
-    if key not in _LOADED:
-        _LOADED[key] = FC.load_bundles(read_table(spark, data_dir, "model_bundles"), bundle_ids)
-    return _LOADED[key]
+    """Model parameters as they are stored now, so a job never scores with replaced ones."""
+    return FC.load_bundles(read_table(spark, data_dir, "model_bundles"), bundle_ids)
 
 
 def bundle(spark: SparkSession, data_dir: str, bundle_id: int = FC.DEFAULT_BUNDLE) -> FC.Bundle:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hourcast import schema as S
 from hourcast.operators import forecast as FC
@@ -57,21 +58,20 @@ def publish_feed_messages(spark: SparkSession, data_dir: str, out_dir: str | Non
     """The cleaned energy feed as JSON messages with explicit nulls, written
     to a new text folder for replay into the streaming jobs."""
     energy, _ = quality.cleaned_feeds(spark, data_dir)
-    out = energy.select(*S.KEYS, files.json_text(energy, keep_nulls=True).alias("value"))
-    files.text_sink(out, out_dir or new_output_dir(spark, "energy-topic"))
-    return out
+    return published(energy, out_dir or new_output_dir(spark, "energy-topic"), keep_nulls=True)
 
 
-def merged_messages(merged: DataFrame) -> DataFrame:
-    """Each merged row as one JSON message; NULL fields are omitted."""
-    return merged.select(*S.KEYS, files.json_text(merged, keep_nulls=False).alias("value"))
+def published(rows: DataFrame, out_dir: str, keep_nulls: bool) -> DataFrame:
+    """Writes each row as one JSON message to a new text folder and returns the
+    messages read back from it, each with its key."""
+    files.text_sink(rows.select(files.json_text(rows, keep_nulls).alias("value")), out_dir)
+    keys = T.StructType([rows.schema[key] for key in S.KEYS])
+    return rows.sparkSession.read.text(out_dir).select(files.json_decode(F.col("value"), keys).alias("k"), "value").select("k.*", "value")
 
 
 def emit_merged_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publishes every merged row as a JSON message to a new text folder."""
-    out = merged_messages(feeds.join_feeds(spark, data_dir))
-    files.text_sink(out, out_dir or new_output_dir(spark, "merged-topic"))
-    return out
+    """Publishes every merged row as a JSON message, NULL fields omitted, to a new text folder."""
+    return published(feeds.join_feeds(spark, data_dir), out_dir or new_output_dir(spark, "merged-topic"), keep_nulls=False)
 
 
 def decode_merged(messages: DataFrame, bundle: FC.Bundle) -> DataFrame:
@@ -89,9 +89,8 @@ def decode_merged(messages: DataFrame, bundle: FC.Bundle) -> DataFrame:
 
 
 def decode_merged_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merged messages decoded for scoring; those lacking a model field are skipped."""
-    b = forecasting.bundle(spark, data_dir)
-    return decode_merged(merged_messages(feeds.join_feeds(spark, data_dir)), b)
+    """Published merged messages decoded for scoring; those lacking a model field are skipped."""
+    return decode_merged(emit_merged_messages(spark, data_dir), forecasting.bundle(spark, data_dir))
 
 
 SERVING_TABLES = {

@@ -49,7 +49,7 @@ def cleaned_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     """Both curated feeds without the energy null hours. Weather nulls remove nothing."""
     winners = _energy_winners(spark, data_dir)
     bad = Q.energy_null_hours(winners)
-    energy = Q.purge_keys(CU.finish_energy(winners), bad)
+    energy = CU.finish_energy(winners.filter(Q.count_nulls(Q.ENERGY_NEEDED) == 0))
     weather = Q.purge_keys(feeds.curate_weather(spark, data_dir), bad)
     return energy, weather
 

@@ -16,8 +16,8 @@ def weather_stream_watermarked(spark: SparkSession, data_dir: str, delay: str =
     repeated hours dropped as they arrive, outliers masked and features
     derived; runs until the stored topic is drained and returns the sink."""
     root = out_dir or new_output_dir(spark, "weather-stream")
-    table_file = f"{M.TOPIC_TABLES['weather']}.parquet"
-    source = SI.topic_source(spark, data_dir, options={"pathGlobFilter": table_file})
+    # As a pattern, the path may be a single file as well as a folder of part files.
+    source = SI.topic_source(spark, f"{data_dir.rstrip('/')}/{M.TOPIC_TABLES['weather']}.{{parquet}}")
     rows = SI.curated_stream(source, S.WEATHER, delay)
     query = (
         rows.writeStream.format("parquet").outputMode("append")

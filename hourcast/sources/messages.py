@@ -31,23 +31,15 @@ MESSAGE_SCHEMA = T.StructType(
 
 
 def read_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    """All messages of one topic (``energy`` or ``weather``).
-
-    Payload parsing is the costliest step. A topic stored in fewer file
-    splits than the session's parallelism (a few large row groups) is spread
-    over the cores first; a large topic already has many splits and is read
-    as it is.
-    """
-    msgs = read_table(spark, data_dir, TOPIC_TABLES[topic], MESSAGE_SCHEMA)
-    target = spark.sparkContext.defaultParallelism
-    if msgs.rdd.getNumPartitions() < target:
-        # Hash on the unique offset: balanced and deterministic without the
-        # per-partition sort a round-robin repartition does on wide rows.
-        msgs = msgs.repartition(target, "msg_id")
-    return msgs
+    """All messages of one topic (``energy`` or ``weather``), parsed in the
+    file splits they are stored in: payloads are never shuffled."""
+    return read_table(spark, data_dir, TOPIC_TABLES[topic], MESSAGE_SCHEMA)
 
 
 CORRUPT = "_corrupt_record"
+#: Standard JSON only: no single quotes, and "NaN" is text, not a number.
+STRICT_TEXT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT = {**STRICT_TEXT, "columnNameOfCorruptRecord": CORRUPT}
 
 
 def decode(messages: DataFrame, feed: S.Feed) -> DataFrame:
@@ -66,12 +58,12 @@ def decode(messages: DataFrame, feed: S.Feed) -> DataFrame:
     schema = T.StructType(feed.payload_schema.fields + [T.StructField(CORRUPT, T.StringType())])
     parsed = messages.select(
         *[c for c in MESSAGE_COLUMNS if c in messages.columns],
-        F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT}).alias("p"),
+        F.from_json(text, schema, STRICT).alias("p"),
     )
     is_object = (
         F.call_function("is_valid_utf8", text)
         & F.col("p").isNotNull()
-        & (F.col("p").getField(CORRUPT).isNull() | F.json_object_keys(text).isNotNull())
+        & (F.col("p").getField(CORRUPT).isNull() | F.from_json(text, "map<string,string>", STRICT_TEXT).isNotNull())
     )
     decoded = parsed.withColumn("is_object", F.coalesce(is_object, F.lit(False)))
     decoded = decoded.withColumn("p", F.when(F.col("is_object"), F.col("p")))

@@ -24,7 +24,7 @@ def test_blank_and_bad_text_cast_to_null(spark):
 
 
 def test_merged_messages_parse_back(spark, tiny_dir):
-    messages = io.merged_messages(feeds.join_feeds(spark, tiny_dir))
+    messages = io.emit_merged_messages(spark, tiny_dir)
     back = messages.select(files.json_decode(F.col("value"), S.merged_table_schema()).alias("r")).select("r.*")
     assert same_rows(back, feeds.join_feeds(spark, tiny_dir))
     assert messages.filter(F.col("value").contains(":null")).count() == 0
@@ -32,7 +32,8 @@ def test_merged_messages_parse_back(spark, tiny_dir):
 
 def test_published_energy_keeps_nulls_and_parses_back(spark, tiny_dir):
     energy, _ = quality.cleaned_feeds(spark, tiny_dir)
-    out = energy.select(*S.KEYS, files.json_text(energy, keep_nulls=True).alias("value"))
+    out = io.publish_feed_messages(spark, tiny_dir)
+    assert same_rows(out.select(*S.KEYS), energy.select(*S.KEYS))
     back = out.select(files.json_decode(F.col("value"), S.energy_table_schema()).alias("r")).select("r.*")
     assert same_rows(back, energy)
 

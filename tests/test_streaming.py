@@ -4,7 +4,10 @@ import os
 import shutil
 import tempfile
 
-from hourcast.plans import feeds, quality
+import pytest
+from pyspark.sql import functions as F
+
+from hourcast.plans import feeds, quality, streams
 from hourcast.streaming import ingest as SI
 
 
@@ -38,3 +41,24 @@ def test_ingest_streams_equal_batch_and_restart_adds_nothing(spark, tiny_dir):
     assert counts["energy"] == (feeds.curate_energy(spark, tiny_dir).count(),) * 2
     assert counts["weather"] == (feeds.curate_weather(spark, tiny_dir).count(),) * 2
     assert counts["merged"] == (feeds.join_feeds(spark, tiny_dir).count(),) * 2
+    SI.await_all([SI.start_messages(spark, f"{root}/out", f"{root}/ck")])
+    assert spark.read.text(f"{root}/out/messages").count() == counts["merged"][0]
+
+
+def test_weather_stream_reads_a_table_of_part_files(spark, tiny_dir):
+    folder = tempfile.mkdtemp(prefix="parts-")
+    spark.read.parquet(f"{tiny_dir}/weather_msgs.parquet").repartition(3).write.parquet(f"{folder}/weather_msgs.parquet")
+    keys = lambda df: sorted(df.select("series_id", "timestamp").collect())
+    expected = keys(feeds.curate_weather(spark, tiny_dir))
+    assert keys(streams.weather_stream_watermarked(spark, tiny_dir)) == expected
+    assert keys(streams.weather_stream_watermarked(spark, folder)) == expected
+
+
+def test_a_failing_stream_stops_the_others(spark, tmp_path):
+    rows = spark.readStream.format("rate").load()
+    start = lambda df, name: df.writeStream.format("noop").option("checkpointLocation", str(tmp_path / name)).start()
+    healthy = start(rows, "healthy")
+    failing = start(rows.select(F.raise_error(F.lit("made-up failure"))), "failing")
+    with pytest.raises(Exception, match="made-up failure"):
+        SI.await_all([healthy, failing])
+    assert not healthy.isActive
