@@ -15,7 +15,8 @@ def escaped(text: Column) -> Column:
 
 
 def unescaped(text: Column) -> Column:
-    return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
+    """Undoes ``escaped`` and ``escaped_role``."""
+    return F.regexp_replace(F.replace(text, F.lit(FEED), F.lit("\n")), r"<\\(\\*)\|", r"<$1|")
 
 
 def escaped_role(role: Column) -> Column:
@@ -23,10 +24,6 @@ def escaped_role(role: Column) -> Column:
     return F.replace(escaped(role), F.lit("\n"), F.lit(FEED))
 
 
-def unescaped_role(role: Column) -> Column:
-    return unescaped(F.replace(role, F.lit(FEED), F.lit("\n")))
-
-
 def rendered(turns: Column, escape: bool) -> Column:
     """Turns (role, text) as one string."""
     role, text = (escaped_role, escaped) if escape else (lambda c: c, lambda c: c)
@@ -34,15 +31,15 @@ def rendered(turns: Column, escape: bool) -> Column:
 
 
 def parsed(formatted: Column) -> Column:
-    """Reads turns back: each ends at the first closing mark, and its role at
-    the first line feed. ``start`` and ``length`` give its text in
-    ``formatted``, as code points from 0."""
-    pieces = F.split(formatted, r"<\|im_end\|>\n")
-    pieces = F.slice(pieces, 1, F.size(pieces) - 1)
+    """Reads turns back, taking every control string for a mark, as a
+    tokenizer does: a turn lies between two marks, and its role ends at the
+    first line feed. ``start`` and ``length`` give its text in ``formatted``,
+    as code points from 0."""
+    pieces = F.filter(F.split(formatted, r"<\|im_start\|>|<\|im_end\|>\n?"), lambda p, i: i % 2 == 1)
     turns = F.transform(pieces, lambda p: F.struct(
-        F.substr(F.substring_index(p, "\n", 1), F.lit(len(OPEN) + 1)).alias("role"),
+        F.substring_index(p, "\n", 1).alias("role"),
         F.substr(p, F.char_length(F.substring_index(p, "\n", 1)) + 2).alias("text"),
-        F.char_length(p).alias("size"),
+        (F.char_length(p) + len(OPEN)).alias("size"),
     ))
     return F.aggregate(
         turns,
@@ -50,7 +47,7 @@ def parsed(formatted: Column) -> Column:
         lambda state, t: F.struct(
             (state["at"] + t["size"] + len(CLOSE)).alias("at"),
             F.concat(state["turns"], F.array(F.struct(
-                unescaped_role(t["role"]).alias("role"), unescaped(t["text"]).alias("text"),
+                unescaped(t["role"]).alias("role"), unescaped(t["text"]).alias("text"),
                 (state["at"] + t["size"] - F.char_length(t["text"])).alias("start"), F.char_length(t["text"]).alias("length"),
             ))).alias("turns"),
         ),
@@ -62,9 +59,10 @@ def formatted_chats(rows: DataFrame) -> DataFrame:
     """Formats the conversations of ``rows(conv_id, turn, role, text)``.
 
     Each conversation is rendered and read back by a deterministic parser; if
-    the turns it recovers differ from the source, texts are escaped and it is
-    rendered again. Turns are ordered by ``turn`` (NULL first), equal ones by
-    role and text. NULL text or role is empty; rows that repeat stay.
+    the turns it recovers differ from the source, as they do if a text holds a
+    control string, texts are escaped and it is rendered again. Turns are
+    ordered by ``turn`` (NULL first), equal ones by role and text. NULL text or
+    role is empty; rows that repeat stay.
 
     Returns ``conv_id``, ``formatted``, ``turns`` as read back from it, and
     ``mask``: start and length (code points) of the assistant's texts, on
