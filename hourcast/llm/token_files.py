@@ -48,18 +48,30 @@ def unpack_ids(packed: bytes, width: int, start: int, length: int) -> np.ndarray
 
 
 def _encoder(path: str) -> tuple:
-    """The tokenizer, the words it has encoded, and whether it ignores the case
-    of A-Z and keeps a full stop apart from the word before it."""
+    """The tokenizer, the words it has encoded, whether it ignores the case of
+    A-Z and keeps a full stop apart from the word before it, and its added
+    tokens in lower case, of which it does not ignore the case."""
     if path not in _encoders:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
         whole, *parts = (e.ids for e in tokenizer.encode_batch(["The End.", "the", "end", "."], add_special_tokens=False))
-        _encoders[path] = tokenizer, {}, whole == [i for part in parts for i in part]
+        added = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
+        _encoders[path] = tokenizer, {}, whole == [i for part in parts for i in part], added
     return _encoders[path]
 
 
+def _folded(text: bytes, added: list[bytes]) -> list[bytes]:
+    """Words of a text in lower case, with a last stop apart. Words that hold an
+    added token in any case stay as they are."""
+    lower = text.lower()
+    if any(token in lower for token in added):
+        words = text.split()
+        return list(chain.from_iterable([w] if any(token in w.lower() for token in added) else _folded(w + b" ", []) for w in words))
+    return _LAST_STOP.sub(rb" \g<0>", lower).split()
+
+
 def encode(texts: list[str | None], path: str) -> list[bytes]:
     """Ids of each text as 32-bit integers.
 
@@ -67,9 +79,9 @@ def encode(texts: list[str | None], path: str) -> list[bytes]:
     white space are encoded once per worker and remembered. Where the tokenizer
     allows it, words that differ only in case or a last stop are one.
     """
-    tokenizer, known, folds = _encoder(path)
+    tokenizer, known, folds, added = _encoder(path)
     raw = [(text or "").encode("utf-8", "replace") for text in texts]
-    words = [(_LAST_STOP.sub(rb" \g<0>", text.lower()) if folds else text).split() for text in raw]
+    words = [_folded(text, added) if folds else text.split() for text in raw]
     new = list(set(chain.from_iterable(words)).difference(known))
     if len(known) + len(new) > REMEMBERED:
         known.clear()
