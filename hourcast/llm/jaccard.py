@@ -70,7 +70,8 @@ def shingle_sets(texts: list[str | None], words: int) -> tuple[np.ndarray, np.nd
     ends = np.cumsum(lengths)
     grams = _mix(hashes)
     for k in range(1, words):
-        grams[: total - k] = _mix(grams[: total - k] + hashes[k:])
+        rest = max(total - k, 0)
+        grams[:rest] = _mix(grams[:rest] + hashes[k:])
     keep = np.zeros(total, bool)
     for i in np.flatnonzero(lengths):
         start, end = ends[i] - lengths[i], ends[i]
