@@ -60,13 +60,14 @@ def printed(fingerprint: Column) -> Column:
 
 
 def neighbours(docs: DataFrame) -> DataFrame:
-    """For each document the one it follows in descending id order, with that
-    one's length. The document of the largest id follows the smallest."""
-    ids = docs.select("doc_id", F.char_length("text").alias("n_chars"), F.lit(1).alias("one"))
-    ranked = stored(running_totals(ids, ["doc_id"], "one").select("doc_id", "n_chars", F.col("before").alias("place")), "ranks")
+    """For each distinct ``key`` of ``docs(key, text)`` the one it follows in
+    descending order, with the length of that one's text and its number of
+    rows. The largest key follows the smallest."""
+    ids = docs.groupBy("key").agg(F.min(F.char_length("text")).alias("n_chars"), F.count("*").alias("copies")).withColumn("one", F.lit(1))
+    ranked = stored(running_totals(ids, ["key"], "one").select("key", "n_chars", "copies", F.col("before").alias("place")), "ranks")
     above = F.pmod(F.col("place") + 1, F.lit(max(ranked.count(), 1)))
-    return ranked.select("doc_id", above.alias("place")).join(
-        ranked.select("place", F.col("doc_id").alias("before_id"), F.col("n_chars").alias("before_chars")), "place"
+    return ranked.select("key", above.alias("place")).join(
+        ranked.select("place", F.col("key").alias("before_key"), F.col("n_chars").alias("before_chars"), F.col("copies").alias("before_copies")), "place"
     ).drop("place")
 
 
@@ -77,25 +78,31 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     The edit replaces the last half of the characters (rounded down) by as
     many from the start of the next document in descending ``doc_id`` order.
     ``near_edited`` and ``near_next`` are the likeness to the edited text and
-    to the next document. NULL text counts as empty; rows with a NULL id are
-    left out, and ids must be unique.
+    to the next document. NULL text counts as empty. NULL ids come last in the
+    order, and texts of one id in the order of their hashes. Rows that repeat
+    both id and text have one place in it, and each gets the same result.
     """
-    docs = docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    routed = docs.join(neighbours(docs), "doc_id")
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # As fields of a struct, NULL ids are equal to each other in joins.
+    docs = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), "text")
+    # Both joins read the same columns of this, so that texts are shuffled once.
+    once = docs.groupBy("key").agg(F.first("text").alias("text"))
+    routed = once.join(neighbours(docs), "key")
     sent = routed.select(
-        F.col("before_id").alias("doc_id"),
+        F.col("before_key").alias("key"), F.col("before_copies").alias("copies"),
         F.expr("left(text, before_chars div 2)").alias("head"),
         winnowed(F.col("text")).alias("next_marks"),
     )
     size = F.char_length("text")
-    own = docs.join(sent, "doc_id").select(
-        "doc_id", size.cast("long").alias("n_chars"), "next_marks", winnowed(F.col("text")).alias("marks"),
+    own = once.join(sent, "key").select(
+        "key.doc_id", "copies", size.cast("long").alias("n_chars"), "next_marks", winnowed(F.col("text")).alias("marks"),
         F.concat(F.expr("left(text, char_length(text) - char_length(text) div 2)"), F.col("head")).alias("edited"),
     )
     marked = own.withColumn("edited_marks", winnowed(F.col("edited")))
-    return marked.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+    results = marked.select(
+        "doc_id", "copies", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         printed(F.col("marks")).alias("fingerprint"), printed(F.col("edited_marks")).alias("edited_fingerprint"),
         likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),
         likeness(F.col("marks"), F.col("next_marks")).alias("near_next"),
     )
+    return results.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("copies", "copy")
