@@ -25,12 +25,6 @@ def payload_text(payload: Column) -> Column:
     return payload.cast("string")
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is valid UTF-8 holding one JSON object."""
-    valid_utf8 = F.call_function("is_valid_utf8", text)
-    return F.coalesce(valid_utf8 & F.json_object_keys(text).isNotNull(), F.lit(False))
-
-
 def event_time(raw: Column) -> Column:
     """UTC instant of a feed time string; NULL unless it matches the feed format."""
     normalised = F.regexp_replace(raw, "T", " ")
@@ -52,69 +46,63 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(epoch_seconds(ts) / DAY_SECONDS).cast("int"))
 
 
-def utc_hour(ts: Column) -> Column:
-    return F.pmod(F.floor(epoch_seconds(ts) / HOUR_SECONDS), F.lit(24)).cast("int")
+# The derived columns of the curated tables, as SQL text: wide rows select many
+# of them, and text keeps building such a plan cheap. Arguments are SQL too.
+
+
+def utc_day(ts: str = "timestamp") -> str:
+    return f"date_from_unix_date(CAST(floor(unix_seconds({ts}) / {DAY_SECONDS}) AS INT))"
+
+
+def utc_hour(ts: str = "timestamp") -> str:
+    return f"CAST(pmod(floor(unix_seconds({ts}) / {HOUR_SECONDS}), 24) AS INT)"
 
 
-def business_hour(hour: Column) -> Column:
+def business_hour(hour: str) -> str:
     """2 for hours 9-13 and 17-20, 1 for 14-16, otherwise 0 (also for NULL)."""
-    return (
-        F.when(hour.between(9, 13) | hour.between(17, 20), F.lit(2))
-        .when(hour.between(14, 16), F.lit(1))
-        .otherwise(F.lit(0))
-    )
+    return f"CASE WHEN {hour} BETWEEN 9 AND 13 OR {hour} BETWEEN 17 AND 20 THEN 2 WHEN {hour} BETWEEN 14 AND 16 THEN 1 ELSE 0 END"
 
 
-def weekday_class(day: Column) -> Column:
+def weekday_class(day: str) -> str:
     """Weekday code of the model: Friday 2, Thursday 1, every other day 0.
 
     ``dayofweek`` numbers Sunday 1 to Saturday 7, so Thursday is 5 and Friday 6.
     """
-    dow = F.dayofweek(day)
-    return F.when(dow == 6, F.lit(2)).when(dow == 5, F.lit(1)).otherwise(F.lit(0))
+    return f"CASE dayofweek({day}) WHEN 6 THEN 2 WHEN 5 THEN 1 ELSE 0 END"
 
 
-def calendar_columns(ts: Column) -> dict[str, Column]:
+def calendar_columns(ts: str = "timestamp") -> dict[str, str]:
     """day, month, year, weekday class, hour and business-hour class, in UTC."""
-    day = utc_date(ts)
-    hour = utc_hour(ts)
+    day, hour = utc_day(ts), utc_hour(ts)
     return {
-        "day": F.dayofmonth(day),
-        "month": F.month(day),
-        "year": F.year(day),
-        "weekday": weekday_class(day),
-        "hour": hour,
-        "business_hour": business_hour(hour),
+        "day": f"dayofmonth({day})", "month": f"month({day})", "year": f"year({day})",
+        "weekday": weekday_class(day), "hour": hour, "business_hour": business_hour(hour),
     }
 
 
-def mask_pressure(c: Column, lo: int = S.PRESSURE_RANGE[0], hi: int = S.PRESSURE_RANGE[1]) -> Column:
+def mask_pressure(c: str, lo: int = S.PRESSURE_RANGE[0], hi: int = S.PRESSURE_RANGE[1]) -> str:
     """NULL outside [lo, hi]; the bounds themselves are valid."""
-    return F.when(c.between(lo, hi), c)
+    return f"CASE WHEN {c} BETWEEN {lo} AND {hi} THEN {c} END"
 
 
-def mask_wind(c: Column, hi: float = S.WIND_SPEED_MAX) -> Column:
+def mask_wind(c: str, hi: float = S.WIND_SPEED_MAX) -> str:
     """NULL above ``hi``; there is no lower bound."""
-    return F.when(c <= hi, c)
+    return f"CASE WHEN {c} <= {sql_double(hi)} THEN {c} END"
 
 
-def coal_total(hard_coal: Column, lignite: Column) -> Column:
+def coal_total() -> str:
     """Hard coal plus lignite; NULL when either is NULL."""
-    return hard_coal + lignite
+    return "generation_fossil_hard_coal + generation_fossil_brown_coal_lignite"
 
 
-def temp_range(city: str) -> Column:
-    return F.abs(F.col(S.city_column("temp_max", city)) - F.col(S.city_column("temp_min", city)))
+def temp_range(city: str) -> str:
+    return f"abs({S.city_column('temp_max', city)} - {S.city_column('temp_min', city)})"
 
 
-def temp_weighted(cities: list[str] | None = None) -> Column:
+def temp_weighted() -> str:
     """Population-weighted temperature, summed in city order; NULL if any city is NULL."""
     weights = S.temperature_weights()
-    total = None
-    for city in cities or S.CITIES:
-        term = F.col(S.city_column("temp", city)) * F.lit(weights[city])
-        total = term if total is None else total + term
-    return total
+    return " + ".join(f"{S.city_column('temp', c)} * {sql_double(weights[c])}" for c in S.CITIES)
 
 
 def quote(name: str) -> str:

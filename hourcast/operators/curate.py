@@ -9,11 +9,14 @@ is collapsed before the shuffle instead of landing whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast import schema as S
-from hourcast.functions.columns import quote, sql_double
+from hourcast.functions import columns as C
+from hourcast.functions.columns import quote
 from hourcast.sources import messages as M
 
 
@@ -34,110 +37,98 @@ def first_delivery(decoded: DataFrame, fields: dict[str, str]) -> DataFrame:
     known hash partitioning on ``(series_id, timestamp)``, which the feed
     join reuses without another shuffle.
     """
-    packed = F.expr("named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")")
+    # The message id keeps the struct from being empty when only keys are asked for.
+    packed = F.expr("named_struct('_id', msg_id" + "".join(f", '{name}', {sql}" for name, sql in fields.items()) + ")")
     first_id = F.when(F.col("timestamp").isNotNull(), F.col("msg_id"))
     key = F.coalesce(F.col("timestamp"), F.expr(NO_TIME)).alias("timestamp")
     winners = decoded.groupBy("series_id", key).agg(F.min_by(packed, first_id).alias("w"))
-    return winners.filter(F.col("w").isNotNull()).select("series_id", "timestamp", "w.*")
+    return winners.filter(F.col("w").isNotNull()).select("series_id", "timestamp", *[f"w.{name}" for name in fields])
 
 
 def payload_field(key: str) -> str:
     return f"p.{quote(key)}"
 
 
-def energy_fields(extra: list[str] | None = None) -> dict[str, str]:
-    names = S.ENERGY_USED + (extra or [])
-    return {S.curated_name(f): payload_field(f) for f in names}
+#: What each derived column is computed from; every other column comes from the
+#: payload field of its name.
+DERIVED = {
+    "generation_coal_all": ["generation_fossil_hard_coal", "generation_fossil_brown_coal_lignite"],
+    "temp_weighted": [S.city_column("temp", city) for city in S.CITIES],
+    **{name: [] for name in S.CALENDAR_COLUMNS},
+    **{S.city_column("temp_range", c): [S.city_column("temp_min", c), S.city_column("temp_max", c)] for c in S.CITIES},
+}
+
 
+def read_columns(columns: Iterable[str]) -> set[str]:
+    """The payload columns that the given curated columns are computed from."""
+    return {source for name in columns for source in DERIVED.get(name, [name])}
 
-def energy_winners(messages: DataFrame, keep_message: bool = False) -> DataFrame:
-    """First delivery of each energy hour, with the 16 used measures and the
-    day-ahead price (needed by the null-hour purge)."""
-    fields = energy_fields([S.ENERGY_PRICE_DAY_AHEAD])
-    if keep_message:
-        fields["msg_id"] = "msg_id"
-    return first_delivery(M.decode(messages, S.ENERGY), fields)
 
+def energy_winners(messages: DataFrame, fields: Iterable[str] = (*S.ENERGY_USED, S.ENERGY_PRICE_DAY_AHEAD)) -> DataFrame:
+    """First delivery of each energy hour, with the given payload fields (by
+    default the 16 used measures and the day-ahead price, which the null-hour
+    purge needs)."""
+    fields = list(fields)
+    return first_delivery(M.decode(messages, S.ENERGY, fields), {S.curated_name(f): payload_field(f) for f in fields})
 
-def finish_energy(winners: DataFrame) -> DataFrame:
+
+def finish_energy(winners: DataFrame, columns: Iterable[str] = S.ENERGY_COLUMNS) -> DataFrame:
     """Adds the coal total (hard coal plus lignite, NULL if either is NULL)
     and fixes the curated column order."""
-    coal = "generation_fossil_hard_coal + generation_fossil_brown_coal_lignite AS generation_coal_all"
-    return winners.selectExpr(*[quote(c) for c in S.ENERGY_COLUMNS[:-1]], coal)
+    return winners.selectExpr(*[f"{C.coal_total()} AS {c}" if c == "generation_coal_all" else quote(c) for c in columns])
 
 
-def curate_energy(messages: DataFrame) -> DataFrame:
+def curate_energy(messages: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Energy messages to the curated energy table (19 columns, keyed by
-    ``series_id, timestamp``)."""
-    return finish_energy(energy_winners(messages))
+    ``series_id, timestamp``), or to its keys and the given columns only,
+    which then are all that is parsed and shuffled."""
+    wanted = S.ENERGY_COLUMNS if columns is None else [*S.KEYS, *columns]
+    needed = read_columns(wanted)
+    return finish_energy(energy_winners(messages, [f for f in S.ENERGY_USED if S.curated_name(f) in needed]), wanted)
 
 
-def weather_fields() -> dict[str, str]:
-    return {
-        S.city_column(m, city): payload_field(S.city_column(m, city))
-        for city in S.CITIES
-        for m, _ in S.WEATHER_KEPT_MEASURES
-    }
+def weather_winners(messages: DataFrame, columns: Iterable[str] = S.WEATHER_MEASURE_COLUMNS) -> DataFrame:
+    """First delivery of each weather hour, before outlier masking."""
+    columns = list(columns)
+    return first_delivery(M.decode(messages, S.WEATHER, columns), {c: payload_field(c) for c in columns})
 
 
-def weather_winners(messages: DataFrame) -> DataFrame:
-    """First delivery of each weather hour, before outlier masking."""
-    return first_delivery(M.decode(messages, S.WEATHER), weather_fields())
-
-
-def weather_feature_sql() -> list[str]:
-    """SQL select list turning first deliveries into the curated weather row:
-    outliers masked, UTC calendar parts, temperature ranges and the
-    population-weighted temperature."""
-    lo, hi = S.PRESSURE_RANGE
-    out = ["series_id", "timestamp"]
-    for city in S.CITIES:
-        for m, _ in S.WEATHER_KEPT_MEASURES:
-            c = quote(S.city_column(m, city))
-            if m == "pressure":
-                out.append(f"CASE WHEN {c} BETWEEN {lo} AND {hi} THEN {c} END AS {c}")
-            elif m == "wind_speed":
-                out.append(f"CASE WHEN {c} <= {sql_double(S.WIND_SPEED_MAX)} THEN {c} END AS {c}")
-            else:
-                out.append(c)
-    day = "date_from_unix_date(CAST(floor(unix_seconds(timestamp) / 86400) AS INT))"
-    hour = "CAST(pmod(floor(unix_seconds(timestamp) / 3600), 24) AS INT)"
-    out += [
-        f"dayofmonth({day}) AS day",
-        f"month({day}) AS month",
-        f"year({day}) AS year",
-        f"CASE dayofweek({day}) WHEN 6 THEN 2 WHEN 5 THEN 1 ELSE 0 END AS weekday",
-        f"{hour} AS hour",
-        f"CASE WHEN {hour} BETWEEN 9 AND 13 OR {hour} BETWEEN 17 AND 20 THEN 2"
-        f" WHEN {hour} BETWEEN 14 AND 16 THEN 1 ELSE 0 END AS business_hour",
-    ]
-    for city in S.CITIES:
-        out.append(f"abs(temp_max_{city} - temp_min_{city}) AS temp_range_{city}")
-    weights = S.temperature_weights()
-    out.append(" + ".join(f"temp_{c} * {sql_double(weights[c])}" for c in S.CITIES) + " AS temp_weighted")
-    return out
-
-
-def finish_weather(winners: DataFrame) -> DataFrame:
+def weather_sql(column: str) -> str:
+    """SQL that turns a first delivery into a column of the curated table."""
+    measure, _, city = column.rpartition("_")
+    if column in S.CALENDAR_COLUMNS:
+        return C.calendar_columns()[column]
+    if measure == "pressure":
+        return C.mask_pressure(quote(column))
+    if measure == "wind_speed":
+        return C.mask_wind(quote(column))
+    if measure == "temp_range":
+        return C.temp_range(city)
+    return C.temp_weighted() if column == "temp_weighted" else quote(column)
+
+
+def finish_weather(winners: DataFrame, columns: Iterable[str] = S.WEATHER_COLUMNS) -> DataFrame:
     """Masks outliers and derives calendar and temperature features.
 
     Masking follows de-duplication, so a bad first delivery beats a good
     duplicate. Calendar parts are UTC.
     """
-    return winners.selectExpr(*weather_feature_sql())
+    return winners.selectExpr(*[f"{weather_sql(c)} AS {quote(c)}" for c in columns])
 
 
-def curate_weather(messages: DataFrame) -> DataFrame:
+def curate_weather(messages: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Weather messages to the curated weather table (69 columns, keyed by
-    ``series_id, timestamp``)."""
-    return finish_weather(weather_winners(messages))
+    ``series_id, timestamp``), or to its keys and the given columns only."""
+    wanted = S.WEATHER_COLUMNS if columns is None else [*S.KEYS, *columns]
+    needed = read_columns(wanted)
+    return finish_weather(weather_winners(messages, [c for c in S.WEATHER_MEASURE_COLUMNS if c in needed]), wanted)
 
 
-def join_feeds(energy: DataFrame, weather: DataFrame) -> DataFrame:
+def join_feeds(energy: DataFrame, weather: DataFrame, columns: Iterable[str] = S.MERGED_COLUMNS) -> DataFrame:
     """Inner join of the curated feeds on the exact ``(series_id, timestamp)``;
     snow for Barcelona and Seville is not carried into the merged table.
 
     Both inputs come out of an aggregation on the same keys, so the join
     reuses that partitioning and adds no shuffle of its own.
     """
-    return weather.join(energy, on=S.KEYS, how="inner").select(*S.MERGED_COLUMNS)
+    return weather.join(energy, on=S.KEYS, how="inner").select(*columns)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast import schema as S
-from hourcast.functions.columns import payload_text
+from hourcast.functions.columns import payload_text, quote
 from hourcast.session import materialize
 from hourcast.sources import messages as M
 
@@ -38,6 +38,13 @@ def count_nulls(columns: list[str]) -> Column:
     return total
 
 
+def all_present(columns: list[str]) -> Column:
+    """Whether no column is NULL, as single conditions: a condition on
+    ``count_nulls`` would be rewritten for every combination of renamed columns
+    once its result is joined."""
+    return F.expr(" AND ".join(f"{quote(c)} IS NOT NULL" for c in columns))
+
+
 #: What an energy hour needs: the curated measures and the day-ahead price.
 ENERGY_NEEDED = [*S.ENERGY_MEASURE_COLUMNS, S.curated_name(S.ENERGY_PRICE_DAY_AHEAD)]
 
@@ -45,14 +52,13 @@ ENERGY_NEEDED = [*S.ENERGY_MEASURE_COLUMNS, S.curated_name(S.ENERGY_PRICE_DAY_AH
 def energy_null_hours(winners: DataFrame) -> DataFrame:
     """Energy hours whose first delivery misses any of the 16 curated
     measures or the day-ahead price, with how many are missing."""
-    n_null = count_nulls(ENERGY_NEEDED).alias("n_null")
-    return winners.select(*S.KEYS, n_null).filter(F.col("n_null") > 0)
+    return winners.filter(~all_present(ENERGY_NEEDED)).select(*S.KEYS, count_nulls(ENERGY_NEEDED).alias("n_null"))
 
 
 def rows_with_nulls(weather: DataFrame) -> DataFrame:
     """Curated weather rows missing any of the 50 city measures (rain_3h not counted)."""
     cols = [S.city_column(m, c) for c in S.CITIES for m, _ in S.WEATHER_KEPT_MEASURES if m != "rain_3h"]
-    return weather.select(*S.KEYS, count_nulls(cols).alias("n_null"), "temp_weighted").filter(F.col("n_null") > 0)
+    return weather.filter(~all_present(cols)).select(*S.KEYS, count_nulls(cols).alias("n_null"), "temp_weighted")
 
 
 def purge_keys(df: DataFrame, bad: DataFrame) -> DataFrame:

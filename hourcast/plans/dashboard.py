@@ -25,24 +25,27 @@ DEFAULT_INTERVAL_HOURS = 24
 
 def serving_view(spark: SparkSession, data_dir: str, columns: list[str], with_predictions: bool,
                  bundle_id: int = DEFAULT_BUNDLE) -> DataFrame:
-    """The serving union, limited to the keys and the given columns.
+    """The serving union, limited to the keys and the given columns; only they
+    are parsed from the messages.
 
     With predictions, the curated feeds feed both the union and the merged
-    rows the forecast reads, so they are written once and read twice rather
-    than parsed from the raw messages twice.
+    rows the forecast reads, so the columns that either needs are written once
+    and read twice rather than parsed from the raw messages twice.
     """
-    energy = feeds.curate_energy(spark, data_dir)
-    weather = feeds.curate_weather(spark, data_dir)
-    if with_predictions:
-        energy, weather = materialize(energy), materialize(weather)
-    parts = [
-        energy.select(*S.KEYS, *[c for c in columns if c in energy.columns]),
-        weather.select(*S.KEYS, *[c for c in columns if c in weather.columns]),
-    ]
-    if with_predictions:
-        b = forecasting.bundle(spark, data_dir, bundle_id)
-        parts.append(FC.predictions(CU.join_feeds(energy, weather), b))
-    return D.serving_union(*parts)
+    if not with_predictions:
+        return D.serving_union(*_narrow(spark, data_dir, columns))
+    b = forecasting.bundle(spark, data_dir, bundle_id)
+    needed = list(dict.fromkeys(["price_actual", *b.columns, *columns]))
+    energy, weather = (materialize(feed) for feed in _narrow(spark, data_dir, needed))
+    parts = [feed.select(*S.KEYS, *[c for c in columns if c in feed.columns]) for feed in (energy, weather)]
+    return D.serving_union(*parts, FC.predictions(CU.join_feeds(energy, weather, [*S.KEYS, "price_actual", *b.columns]), b))
+
+
+def _narrow(spark: SparkSession, data_dir: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    return (
+        feeds.curate_energy(spark, data_dir, [c for c in columns if c in S.ENERGY_COLUMNS]),
+        feeds.curate_weather(spark, data_dir, [c for c in columns if c in S.WEATHER_COLUMNS]),
+    )
 
 
 def _panel(spark, data_dir, metrics, columns, interval_hours, with_predictions=False):
@@ -84,7 +87,7 @@ def auto_bucket_width(spark: SparkSession, data_dir: str, target: int = 100) ->
 
 def hourly_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour of each series' energy span with its price, NULL where missing."""
-    return D.hourly_grid(feeds.curate_energy(spark, data_dir), "price_actual")
+    return D.hourly_grid(feeds.curate_energy(spark, data_dir, ["price_actual"]), "price_actual")
 
 
 def _daily(energy: DataFrame) -> DataFrame:
@@ -93,7 +96,7 @@ def _daily(energy: DataFrame) -> DataFrame:
 
 def daily_last_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest reported actual load per series and UTC day."""
-    energy = _daily(feeds.curate_energy(spark, data_dir))
+    energy = _daily(feeds.curate_energy(spark, data_dir, ["total_load_actual"]))
     return energy.groupBy("series_id", "day_start").agg(
         D.bucket_last(F.col("total_load_actual")).alias("last_load")
     )
@@ -101,7 +104,7 @@ def daily_last_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_energy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily price and load statistics and coal total per series."""
-    energy = _daily(feeds.curate_energy(spark, data_dir))
+    energy = _daily(feeds.curate_energy(spark, data_dir, ["price_actual", "total_load_actual", "generation_coal_all"]))
     return energy.groupBy("series_id", "day_start").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min("price_actual").alias("min_price"),

@@ -14,14 +14,19 @@ from hourcast.session import new_output_dir
 from hourcast.sources import messages as M
 
 
-def _decoded(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    return M.decode(M.read_topic(spark, data_dir, topic), S.FEEDS[topic])
+def _decoded(spark: SparkSession, data_dir: str, topic: str, keys: list[str] | None = None) -> DataFrame:
+    return M.decode(M.read_topic(spark, data_dir, topic), S.FEEDS[topic], keys)
+
+
+def _timed(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+    """Decoded messages of which only the time is parsed."""
+    return _decoded(spark, data_dir, topic, [])
 
 
 def malformed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that cannot be used (not a JSON object, or no parseable time), with the reason."""
-    return Q.malformed(_decoded(spark, data_dir, "energy"), "energy").unionByName(
-        Q.malformed(_decoded(spark, data_dir, "weather"), "weather")
+    return Q.malformed(_timed(spark, data_dir, "energy"), "energy").unionByName(
+        Q.malformed(_timed(spark, data_dir, "weather"), "weather")
     )
 
 
@@ -41,7 +46,7 @@ def rows_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rows_at_null_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather rows that fall on energy null hours and would be purged with them."""
-    weather = feeds.curate_weather(spark, data_dir)
+    weather = feeds.curate_weather(spark, data_dir, ["temp_weighted"])
     return Q.rows_at_keys(weather, energy_null_hours(spark, data_dir)).select(*S.KEYS, "temp_weighted")
 
 
@@ -49,7 +54,7 @@ def cleaned_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     """Both curated feeds without the energy null hours. Weather nulls remove nothing."""
     winners = _energy_winners(spark, data_dir)
     bad = Q.energy_null_hours(winners)
-    energy = CU.finish_energy(winners.filter(Q.count_nulls(Q.ENERGY_NEEDED) == 0))
+    energy = CU.finish_energy(winners.filter(Q.all_present(Q.ENERGY_NEEDED)))
     weather = Q.purge_keys(feeds.curate_weather(spark, data_dir), bad)
     return energy, weather
 
@@ -74,27 +79,27 @@ def weather_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-sends and revisions per topic and series."""
-    return Q.delivery_report(_decoded(spark, data_dir, "energy"), "energy").unionByName(
-        Q.delivery_report(_decoded(spark, data_dir, "weather"), "weather")
+    return Q.delivery_report(_timed(spark, data_dir, "energy"), "energy").unionByName(
+        Q.delivery_report(_timed(spark, data_dir, "weather"), "weather")
     )
 
 
 def energy_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy hours delivered with differing payloads, and the price moves between deliveries."""
-    decoded = _decoded(spark, data_dir, "energy")
+    decoded = _decoded(spark, data_dir, "energy", [S.ENERGY_TARGET])
     return Q.revision_report(decoded, F.col("p").getField(S.ENERGY_TARGET))
 
 
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and series, messages arriving more than one hour behind the newest time seen."""
-    return Q.late_arrivals(_decoded(spark, data_dir, "energy"), "energy").unionByName(
-        Q.late_arrivals(_decoded(spark, data_dir, "weather"), "weather")
+    return Q.late_arrivals(_timed(spark, data_dir, "energy"), "energy").unionByName(
+        Q.late_arrivals(_timed(spark, data_dir, "weather"), "weather")
     )
 
 
 def weather_replay_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay position of each weather message within its series, by event time then msg_id."""
-    return Q.replay_order(_decoded(spark, data_dir, "weather"))
+    return Q.replay_order(_timed(spark, data_dir, "weather"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,15 +118,15 @@ def all_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, null, mistyped and unknown payload keys per topic."""
-    return Q.payload_key_audit(_decoded(spark, data_dir, "energy"), S.ENERGY, "energy").unionByName(
-        Q.payload_key_audit(_decoded(spark, data_dir, "weather"), S.WEATHER, "weather")
+    return Q.payload_key_audit(_timed(spark, data_dir, "energy"), S.ENERGY, "energy").unionByName(
+        Q.payload_key_audit(_timed(spark, data_dir, "weather"), S.WEATHER, "weather")
     )
 
 
 def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: hours in the span, hours each feed has, hours both cover, and the gaps."""
-    e = feeds.curate_energy(spark, data_dir).select(*S.KEYS, F.lit(1).alias("_e"), F.lit(0).alias("_w"))
-    w = feeds.curate_weather(spark, data_dir).select(*S.KEYS, F.lit(0).alias("_e"), F.lit(1).alias("_w"))
+    e = feeds.curate_energy(spark, data_dir, []).select(*S.KEYS, F.lit(1).alias("_e"), F.lit(0).alias("_w"))
+    w = feeds.curate_weather(spark, data_dir, []).select(*S.KEYS, F.lit(0).alias("_e"), F.lit(1).alias("_w"))
     hours = e.unionByName(w).groupBy(*S.KEYS).agg(F.max("_e").alias("_e"), F.max("_w").alias("_w"))
     per = hours.groupBy("series_id").agg(
         F.min("timestamp").alias("_lo"),
@@ -184,7 +189,7 @@ def arrival_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     error at most n / accuracy). Guides the watermark delay of the streams."""
     parts = []
     for topic in ("energy", "weather"):
-        rows = _decoded(spark, data_dir, topic)
+        rows = _timed(spark, data_dir, topic)
         delay = (F.unix_micros("sent_at") - F.unix_micros("timestamp")) / F.lit(3.6e9)
         q = F.percentile_approx(delay, [0.5, 0.9, 0.99], accuracy)
         out = rows.groupBy("series_id").agg(

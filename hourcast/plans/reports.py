@@ -18,7 +18,8 @@ KELVIN = 273.15
 
 def weather_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated weather table as one row per hour and city (the serving index layout)."""
-    return R.weather_long(feeds.curate_weather(spark, data_dir))
+    columns = [S.city_column(m, city) for city in S.CITIES for m in S.WEATHER_LONG_MEASURES]
+    return R.weather_long(feeds.curate_weather(spark, data_dir, columns))
 
 
 def weather_long_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def weather_long_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_vs_weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily price, load and weighted temperature (Celsius) per series from merged rows."""
-    merged = feeds.join_feeds(spark, data_dir).withColumn("day_start", floor_to(F.col("timestamp"), D.DAY))
+    merged = feeds.join_feeds(spark, data_dir, ["price_actual", "total_load_actual", "temp_weighted"]).withColumn("day_start", floor_to(F.col("timestamp"), D.DAY))
     return merged.groupBy("series_id", "day_start").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("price_actual").alias("avg_price"),
@@ -41,7 +42,7 @@ def daily_generation_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each generation source in daily generation per series, over
     rows with every source present."""
     sources = S.ENERGY_GENERATION_COLUMNS
-    energy = feeds.curate_energy(spark, data_dir)
+    energy = feeds.curate_energy(spark, data_dir, sources)
     complete = F.lit(True)
     for c in sources:
         complete = complete & F.col(c).isNotNull()
@@ -69,7 +70,7 @@ def daily_generation_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_profile_by_business_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average price per series by weekday class and business-hour class."""
-    merged = feeds.join_feeds(spark, data_dir)
+    merged = feeds.join_feeds(spark, data_dir, ["weekday", "business_hour", "price_actual"])
     return merged.groupBy("series_id", "weekday", "business_hour").agg(
         F.count(F.lit(1)).alias("n"), F.avg("price_actual").alias("avg_price")
     )
@@ -77,8 +78,9 @@ def price_profile_by_business_hour(spark: SparkSession, data_dir: str) -> DataFr
 
 def weather_city_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily temperature extremes (Celsius) and rain per series and city."""
-    weather = feeds.curate_weather(spark, data_dir).withColumn("day_start", floor_to(F.col("timestamp"), D.DAY))
-    long = R.weather_long(weather, ["temp_min", "temp_max", "rain_1h"], ["series_id", "day_start"])
+    measures = ["temp_min", "temp_max", "rain_1h"]
+    weather = feeds.curate_weather(spark, data_dir, [S.city_column(m, city) for city in S.CITIES for m in measures])
+    long = R.weather_long(weather.withColumn("day_start", floor_to(F.col("timestamp"), D.DAY)), measures, ["series_id", "day_start"])
     return long.groupBy("series_id", "city_name", "day_start").agg(
         (F.min("temp_min") - F.lit(KELVIN)).alias("min_temp_c"),
         (F.max("temp_max") - F.lit(KELVIN)).alias("max_temp_c"),
@@ -89,7 +91,7 @@ def weather_city_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate monthly 10th, 50th and 90th price percentiles per series
     (rank error at most n / accuracy), with the exact count."""
-    energy = feeds.curate_energy(spark, data_dir).filter(F.col("price_actual").isNotNull())
+    energy = feeds.curate_energy(spark, data_dir, ["price_actual"]).filter(F.col("price_actual").isNotNull())
     month = F.trunc(utc_date(F.col("timestamp")), "month")
     energy = energy.withColumn("month_start", F.timestamp_seconds(F.unix_date(month).cast("bigint") * D.DAY))
     q = F.percentile_approx("price_actual", [0.1, 0.5, 0.9], accuracy)

@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,37 +38,38 @@ def read_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     return read_table(spark, data_dir, TOPIC_TABLES[topic], MESSAGE_SCHEMA)
 
 
-CORRUPT = "_corrupt_record"
 #: Standard JSON only: no single quotes, and "NaN" is text, not a number.
-STRICT_TEXT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-STRICT = {**STRICT_TEXT, "columnNameOfCorruptRecord": CORRUPT}
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+#: Time of the record that is put behind every payload to see where it ends.
+END = "<end of payload>"
 
 
-def decode(messages: DataFrame, feed: S.Feed) -> DataFrame:
+def decode(messages: DataFrame, feed: S.Feed, keys: Iterable[str] | None = None) -> DataFrame:
     """Parses every message once.
 
-    Adds ``is_object`` (payload is UTF-8 holding a JSON object), ``p`` (the
-    payload parsed with the declared schema: unknown keys ignored; absent,
-    null or mistyped keys NULL; keys matched exactly) and ``timestamp`` (the
-    UTC instant of the time key, NULL when it does not parse).
+    Adds ``is_object`` (payload is UTF-8 holding one JSON object and nothing
+    else), ``p`` (the payload parsed with the declared schema: unknown keys
+    ignored; absent, null or mistyped keys NULL; keys matched exactly) and
+    ``timestamp`` (the UTC instant of the time key, NULL when it does not
+    parse). Of the payload only ``keys`` and the time key are converted; all
+    declared keys by default.
 
-    The payload is tokenised once. Only records the parser flags as corrupt
-    (not an object, or a mistyped field inside an object) are checked again
-    for being an object.
+    The text is read as the first of two elements of an array. The parser by
+    itself would ignore whatever follows a complete object; here it would
+    displace or break the second element.
     """
     text = C.payload_text(F.col("payload"))
-    schema = T.StructType(feed.payload_schema.fields + [T.StructField(CORRUPT, T.StringType())])
+    wanted = set(feed.fields if keys is None else keys) | {feed.time_key}
+    record = T.StructType([f for f in feed.payload_schema.fields if f.name in wanted])
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{feed.time_key}":"{END}"}}]'))
     parsed = messages.select(
-        *[c for c in MESSAGE_COLUMNS if c in messages.columns],
-        F.from_json(text, schema, STRICT).alias("p"),
-    )
-    is_object = (
-        F.call_function("is_valid_utf8", text)
-        & F.col("p").isNotNull()
-        & (F.col("p").getField(CORRUPT).isNull() | F.from_json(text, "map<string,string>", STRICT_TEXT).isNotNull())
+        *[c for c in MESSAGE_COLUMNS if c in messages.columns], F.from_json(wrapped, T.ArrayType(record), STRICT).alias("_read")
     )
-    decoded = parsed.withColumn("is_object", F.coalesce(is_object, F.lit(False)))
-    decoded = decoded.withColumn("p", F.when(F.col("is_object"), F.col("p")))
+    read = F.col("_read")
+    whole = (F.size(read) == 2) & (F.get(read, 1).getField(feed.time_key) == END) & F.get(read, 0).isNotNull()
+    is_object = F.coalesce(F.call_function("is_valid_utf8", text) & whole, F.lit(False))
+    decoded = parsed.withColumn("is_object", is_object)
+    decoded = decoded.withColumn("p", F.when(F.col("is_object"), F.get(read, 0))).drop("_read")
     return decoded.withColumn("timestamp", C.event_time(F.col("p").getField(feed.time_key)))
 
 

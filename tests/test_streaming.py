@@ -31,18 +31,31 @@ def test_quarantine_stream_equals_batch(spark, tiny_dir):
     assert streamed == batch
 
 
-def test_ingest_streams_equal_batch_and_restart_adds_nothing(spark, tiny_dir):
-    root = tempfile.mkdtemp(prefix="ingest-")
-    energy_in, weather_in = _inbox(tiny_dir, "energy_msgs"), _inbox(tiny_dir, "weather_msgs")
-    for _ in range(2):
-        SI.await_all(SI.start_ingest(spark, energy_in, weather_in, f"{root}/out", f"{root}/ck", "3650 days"))
-        SI.await_all([SI.start_merge(spark, f"{root}/out", f"{root}/ck", "3650 days")])
-    counts = {r.sink: (r.rows, r.keys) for r in SI.sink_counts(spark, f"{root}/out").collect()}
-    assert counts["energy"] == (feeds.curate_energy(spark, tiny_dir).count(),) * 2
-    assert counts["weather"] == (feeds.curate_weather(spark, tiny_dir).count(),) * 2
-    assert counts["merged"] == (feeds.join_feeds(spark, tiny_dir).count(),) * 2
-    SI.await_all([SI.start_messages(spark, f"{root}/out", f"{root}/ck")])
-    assert spark.read.text(f"{root}/out/messages").count() == counts["merged"][0]
+def _deliver(spark, data_dir, table, folder, files, of):
+    """Adds some of ``of`` files to a topic folder, each holding a range of its
+    messages in order."""
+    msgs = spark.read.parquet(f"{data_dir}/{table}.parquet")
+    low, high = msgs.selectExpr("min(msg_id)", "max(msg_id) + 1").first()
+    for i in files:
+        edges = [low + (high - low) * k // of for k in (i, i + 1)]
+        msgs.where((F.col("msg_id") >= edges[0]) & (F.col("msg_id") < edges[1])).coalesce(1).write.mode("append").parquet(folder)
+
+
+def same_rows(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_ingest_streams_equal_batch_with_many_files_in_a_batch(spark, small_dir, tmp_path):
+    out, checkpoints = f"{tmp_path}/out", f"{tmp_path}/checkpoints"
+    # Eight files make one micro-batch, in which an hour is often delivered twice.
+    for files in (range(8), range(8, 16), ()):
+        for table in ("energy_msgs", "weather_msgs"):
+            _deliver(spark, small_dir, table, f"{tmp_path}/{table}", files, 16)
+        SI.await_all(SI.start_ingest(spark, f"{tmp_path}/energy_msgs", f"{tmp_path}/weather_msgs", out, checkpoints, "3650 days"))
+        SI.await_all([SI.start_merge(spark, out, checkpoints, "3650 days")])
+    assert same_rows(spark.read.parquet(f"{out}/energy"), feeds.curate_energy(spark, small_dir))
+    assert same_rows(spark.read.parquet(f"{out}/weather"), feeds.curate_weather(spark, small_dir))
+    assert same_rows(spark.read.parquet(f"{out}/merged"), feeds.join_feeds(spark, small_dir))
 
 
 def test_weather_stream_reads_a_table_of_part_files(spark, tiny_dir):
