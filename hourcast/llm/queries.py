@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.llm import jaccard, licenses, lines, mixing, packing, token_files, toxicity, vectors, winnow
-from hourcast.llm.tables import word_count
+from hourcast.llm import jaccard, licenses, lines, manifest, mixing, packing, sharding, token_files, toxicity, trie, vectors, winnow
+from hourcast.llm.tables import lower_ascii, stored, word_count
 from hourcast.session import new_output_dir, read_table
 
 
@@ -64,3 +64,37 @@ def token_archive(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     path = new_output_dir(spark, "tokens")
     token_files.write_tokens(read_table(spark, data_dir, "documents"), path, os.path.join(folder, "word_bpe_49k.json"), end_id=2)
     return token_files.read_documents(spark, path)
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prefixes that rebuilt conversations share, with the text that a
+    cache of them would save. A rebuilt conversation opens with up to eight
+    turns of another one, as prompts with a common opening do."""
+    head_turns = F.crc32(F.col("conv_id").cast("string").cast("binary")) % 9
+    return trie.prefix_trie(read_table(spark, data_dir, "conversations"), F.col("conv_id") - F.col("conv_id") % 5, head_turns)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hash tree of all documents by source. For one document in five, the
+    root is folded from a text in lower case, which must not verify."""
+    docs = read_table(spark, data_dir, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    replaced = F.when(changed, manifest.leaf_hash(*columns[:-1], lower_ascii(F.col("text"))))
+    leaves = docs.select("doc_id", "source", manifest.leaf_hash(*columns).alias("leaf"), replaced.alias("replacement"))
+    return manifest.hash_tree(leaves, "source", "doc_id")
+
+
+def sharded_documents(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+    """All documents in shards of near-equal bytes, by a stored slot map."""
+    text = F.coalesce("text", F.lit(""))
+    records = stored(read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        sharding.virtual_slot(F.col("doc_id")).alias("virtual_slot"),
+    ), "records")
+    path = new_output_dir(spark, "slot-map")
+    sharding.write_map(sharding.rebalanced(sharding.slot_sizes(records), shards), path, version=1)
+    placed = sharding.sharded(records, sharding.read_map(spark, path, version=1), "doc_id")
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot"
+    )

@@ -37,9 +37,11 @@ def word_count(text: Column) -> Column:
     return F.when(F.length(trimmed) > 0, F.size(F.split(trimmed, "[ \t-\r]+"))).otherwise(0).cast("long")
 
 
-def running_totals(rows: DataFrame, order: Sequence[str], value: str, within: Sequence[str] = ()) -> DataFrame:
+def running_totals(rows: DataFrame, order: Sequence[str], value: str | Sequence[str], within: Sequence[str] = (), total: str | None = None) -> DataFrame:
     """Adds ``before``: the sum of ``value`` over the rows that come earlier
     in ``order`` (of the same ``within`` columns, which must not be NULL).
+    Several values give ``before_<value>`` each. ``total`` names a column for
+    the sum of the first value over all rows of the same ``within`` columns.
 
     Rows are range-partitioned on ``within`` and ``order`` and stored; each
     partition sums its own rows, and only the sums of whole partitions are
@@ -47,21 +49,21 @@ def running_totals(rows: DataFrame, order: Sequence[str], value: str, within: Se
     one group holds most rows. ``order`` should be unique for a repeatable
     result. ``slot`` numbers the partitions in order.
     """
+    names = {value: "before"} if isinstance(value, str) else {v: f"before_{v}" for v in value}
     parts = shuffle_partitions(rows.sparkSession)
     placed = stored(
         rows.repartitionByRange(parts, *within, *order).withColumn("slot", F.spark_partition_id()), "ordered"
     )
-    earlier = Window.partitionBy(*within).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    carried = placed.groupBy(*within, "slot").agg(F.sum(value).alias("_sum")).select(
-        *within, "slot", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_carried")
+    group = Window.partitionBy(*within)
+    earlier = group.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    carried = placed.groupBy(*within, "slot").agg(*[F.sum(v).alias(f"_sum{i}") for i, v in enumerate(names)]).select(
+        *within, "slot", *[F.coalesce(F.sum(f"_sum{i}").over(earlier), F.lit(0)).alias(f"_carried{i}") for i in range(len(names))],
+        *([F.sum("_sum0").over(group).alias(total)] if total else []),
     )
     in_slot = Window.partitionBy(*within, "slot").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        placed.withColumn("_own", F.coalesce(F.sum(value).over(in_slot), F.lit(0)))
-        .join(carried, [*within, "slot"])
-        .withColumn("before", F.col("_own") + F.col("_carried"))
-        .drop("_own", "_carried")
-    )
+    summed = placed.withColumns({f"_own{i}": F.coalesce(F.sum(v).over(in_slot), F.lit(0)) for i, v in enumerate(names)})
+    summed = summed.join(carried, [*within, "slot"]).withColumns({name: F.col(f"_own{i}") + F.col(f"_carried{i}") for i, name in enumerate(names.values())})
+    return summed.drop(*[f"_{part}{i}" for part in ("own", "carried") for i in range(len(names))])
 
 
 def connected_components(links: DataFrame) -> DataFrame:
