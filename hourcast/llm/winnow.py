@@ -66,6 +66,9 @@ def neighbours(docs: DataFrame) -> DataFrame:
     ids = docs.groupBy("key").agg(F.min(F.char_length("text")).alias("n_chars"), F.count("*").alias("copies")).withColumn("one", F.lit(1))
     ranked = stored(running_totals(ids, ["key"], "one").select("key", "n_chars", "copies", F.col("before").alias("place")), "ranks")
     above = F.pmod(F.col("place") + 1, F.lit(max(ranked.count(), 1)))
+    # A hash is never NULL. Files do not keep that, and without it a join would
+    # take these keys for another type and deal all texts anew.
+    ranked = ranked.withColumn("key", F.struct("key.doc_id", F.coalesce("key.text_hash", F.lit(0).cast("long")).alias("text_hash")))
     return ranked.select("key", above.alias("place")).join(
         ranked.select("place", F.col("key").alias("before_key"), F.col("n_chars").alias("before_chars"), F.col("copies").alias("before_copies")), "place"
     ).drop("place")
