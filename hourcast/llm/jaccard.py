@@ -98,8 +98,9 @@ def _runs(owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.append(first, len(owner)))
 
 
-def _dealt(bucket: np.ndarray, owner: np.ndarray, tokens: np.ndarray, sets: np.ndarray, sizes: np.ndarray, freqs=None, **more) -> Iterator[pa.RecordBatch]:
-    """Packs tokens, which lie set by set, into one row per bucket."""
+def _dealt(bucket: np.ndarray, owner: np.ndarray, tokens: np.ndarray, sets: np.ndarray, freqs=None, **more) -> Iterator[pa.RecordBatch]:
+    """Packs tokens, which lie set by set, into one row per bucket. Buckets
+    hold few tokens of a set, so what each run repeats is kept to the set's id."""
     kind = np.uint16 if len(bucket) and bucket.max() < 2**16 else np.int64
     order = np.argsort(bucket.astype(kind), kind="stable")
     bucket, owner, tokens = bucket[order], owner[order], tokens[order]
@@ -110,7 +111,7 @@ def _dealt(bucket: np.ndarray, owner: np.ndarray, tokens: np.ndarray, sets: np.n
         first, counts = _runs(owner[part])
         who = owner[part][first]
         rows.append(
-            {"bucket": int(bucket[start]), "tokens": tokens[part], "sets": sets[who], "counts": counts.astype(np.int32), "sizes": sizes[who].astype(np.int32)}
+            {"bucket": int(bucket[start]), "tokens": tokens[part], "sets": sets[who], "counts": counts.astype(np.int32)}
             | ({} if freqs is None else {"freqs": freqs[part]})
             | more
         )
@@ -121,6 +122,14 @@ def _dealt(bucket: np.ndarray, owner: np.ndarray, tokens: np.ndarray, sets: np.n
         yield _packed(rows)
 
 
+def _listed(bucket: np.ndarray, sets: np.ndarray, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The sizes of sets, one row per bucket that will assemble them."""
+    order = np.argsort(bucket, kind="stable")
+    rows = [{"bucket": int(bucket[order[a]]), "sets": sets[order[a : a + n]], "sizes": sizes[order[a : a + n]].astype(np.int32)} for a, n in zip(*_runs(bucket[order]), strict=True)]
+    if rows:
+        yield _packed(rows)
+
+
 def _scatter(buckets: int, words: int, frequent_from: int):
     """Task function: documents to shingles, packed by shingle bucket."""
 
@@ -132,6 +141,7 @@ def _scatter(buckets: int, words: int, frequent_from: int):
         yield _packed([{"bucket": bucket, "docs": docs, "sets": sets, "sizes": counts.astype(np.int32)}])
         new = np.zeros(len(sets), bool)
         new[np.unique(sets, return_index=True)[1]] = True
+        yield from _listed(sets[new] % buckets, sets[new], counts[new])
         owner, inside = np.repeat(np.arange(len(sets)), counts), np.repeat(new, counts)
         owner, tokens = owner[inside], tokens[inside]
         bucket = tokens % buckets
@@ -141,9 +151,9 @@ def _scatter(buckets: int, words: int, frequent_from: int):
         if len(frequent):
             hot = np.isin(tokens, frequent)
             yield _packed([{"bucket": int(t % buckets), "frequent": [t]} for t in frequent.tolist()])
-            yield from _dealt(sets[owner[hot]] % buckets, owner[hot], tokens[hot], sets, counts, spread=True)
+            yield from _dealt(sets[owner[hot]] % buckets, owner[hot], tokens[hot], sets, spread=True)
             bucket, owner, tokens = bucket[~hot], owner[~hot], tokens[~hot]
-        yield from _dealt(bucket, owner, tokens, sets, counts)
+        yield from _dealt(bucket, owner, tokens, sets)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs, tokens, counts, held = [], [], [], 0
@@ -181,12 +191,14 @@ def _share(buckets: int):
         for row in table.filter(listed).select(["docs", "sets", "sizes"]).to_batches():
             for i in range(row.num_rows):
                 out.append(_packed([{k: row.column(k)[i].values for k in ("docs", "sets", "sizes")} | {"bucket": 0}]))
+        sized = table.filter(pc.and_(pc.invert(listed), pc.is_valid(table.column("sizes"))))
+        out += sized.select(_PACKED_NAMES).to_batches()
         frequent = np.unique(_flat(table, "frequent", np.int64))
         rest = table.filter(pc.is_valid(table.column("tokens")))
         spread = np.asarray(pc.fill_null(rest.column("spread"), False))
         for hot in (True, False):
             part = rest.filter(pa.array(spread == hot))
-            tokens, sets, sizes = _flat(part, "tokens", np.int64), _flat(part, "sets", np.int64), _flat(part, "sizes", np.int32)
+            tokens, sets = _flat(part, "tokens", np.int64), _flat(part, "sets", np.int64)
             owner = np.repeat(np.arange(len(sets)), _flat(part, "counts", np.int32))
             if hot:
                 freqs = np.full(len(tokens), LAST, np.int32)
@@ -208,7 +220,7 @@ def _share(buckets: int):
                 order = np.argsort(owner[keep], kind="stable")
                 tokens, owner, freqs = tokens[keep][order], owner[keep][order], freqs[keep][order]
             if len(tokens):
-                out += _dealt(sets[owner] % buckets, owner, tokens, sets, sizes, freqs)
+                out += _dealt(sets[owner] % buckets, owner, tokens, sets, freqs)
         return pa.Table.from_batches(out, pa.schema(list(zip(_PACKED_NAMES, _PACKED_TYPES, strict=True))))
 
     return share
@@ -220,22 +232,26 @@ def _assemble(percent: int):
     of leading ones of which two similar sets have at least one in common."""
 
     def assemble(table: pa.Table) -> pa.Table:
-        tokens, sets, freqs = _flat(table, "tokens", np.int64), _flat(table, "sets", np.int64), _flat(table, "freqs", np.int32)
-        counts, sizes = _flat(table, "counts", np.int32), _flat(table, "sizes", np.int32)
-        owner, size = np.repeat(sets, counts), np.repeat(sizes, counts)
+        sized = pc.is_valid(table.column("sizes"))
+        known, at = np.unique(_flat(table.filter(sized), "sets", np.int64), return_index=True)
+        sizes = _flat(table.filter(sized), "sizes", np.int32)[at]
+        table = table.filter(pc.invert(sized))
+        tokens, freqs = _flat(table, "tokens", np.int64), _flat(table, "freqs", np.int32)
+        owner = np.repeat(_flat(table, "sets", np.int64), _flat(table, "counts", np.int32))
         order = np.lexsort((tokens, freqs, owner))
-        tokens, owner, size = tokens[order], owner[order], size[order]
+        tokens, owner = tokens[order], owner[order]
         new = np.ones(len(tokens), bool)
         new[1:] = (tokens[1:] != tokens[:-1]) | (owner[1:] != owner[:-1])
-        tokens, owner, size = tokens[new], owner[new], size[new]
+        tokens, owner = tokens[new], owner[new]
         first, shared = _runs(owner)
-        needed = -(-percent * size[first].astype(np.int64) // 100)
+        size = sizes[np.searchsorted(known, owner[first])]
+        needed = -(-percent * size.astype(np.int64) // 100)
         able = shared >= needed
         offsets = np.concatenate([[0], np.cumsum(shared[able])])
         inside = np.repeat(able, shared)
         return pa.table({
             "set_id": owner[first[able]],
-            "size": size[first[able]],
+            "size": size[able],
             "tokens": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens[inside])),
             "indexed": (shared - needed + 1)[able].astype(np.int32),
         })
@@ -309,7 +325,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     )
     members = packed.where("docs IS NOT NULL").select(F.inline(F.arrays_zip("docs", "sets", "sizes"))).toDF("doc_id", "set_id", "n_shingles")
     sets = stored(
-        packed.where("tokens IS NOT NULL").groupBy("bucket").applyInArrow(
+        packed.where("docs IS NULL").groupBy("bucket").applyInArrow(
             _assemble(percent), "set_id long, size int, tokens array<long>, indexed int"
         ),
         "sets",
