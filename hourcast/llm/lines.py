@@ -28,7 +28,8 @@ def repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     Line hashes are range-partitioned together with document and position, so
     a line that very many documents hold is spread over several tasks. Each
     task streams its sorted lines against the first document of their hash;
-    only for hashes that cross into the next partition is it looked up.
+    only for hashes that cross into the next partition is it looked up. Those
+    are at most as many as there are partitions, so they are broadcast.
     Documents whose id is NULL neither lose lines nor count as holders.
     """
     key = lower_ascii(F.btrim(F.col("line"), F.lit(SPACES)))
@@ -39,8 +40,9 @@ def repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
         .where(F.char_length("key") >= min_chars)
         .select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), "doc_id", "body", "line_no")
     )
+    # Stored first, as a range partitioning reads its input twice.
     placed = stored(
-        lines.repartitionByRange(shuffle_partitions(docs.sparkSession), "h1", "h2", "doc_id", "line_no")
+        stored(lines, "line-hashes").repartitionByRange(shuffle_partitions(docs.sparkSession), "h1", "h2", "doc_id", "line_no")
         .withColumn("slot", F.spark_partition_id()),
         "lines",
     )
@@ -52,7 +54,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     seen = Window.partitionBy("slot", "h1", "h2").orderBy("doc_id", "line_no").rowsBetween(Window.unboundedPreceding, 0)
     repeats = (
         placed.withColumn("first", F.first("doc_id").over(seen))
-        .join(crossing, ["h1", "h2"], "left")
+        .join(F.broadcast(crossing), ["h1", "h2"], "left")
         .where(F.least("first", "earlier") < F.col("doc_id"))
     )
     bit = F.expr("shiftleft(1L, line_no % 64)")
@@ -60,9 +62,9 @@ def repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     return blocks.groupBy("doc_id", "body").agg(F.map_from_entries(F.collect_list(F.struct("block", "bits"))).alias("dropped"))
 
 
-def without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` with the marked lines removed from ``text``; adds ``n_lines``
-    (before) and ``n_dropped``. All other columns and rows stay."""
+def _marked(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` with the text that stays, its numbers of lines and the bitmap,
+    as ``_kept``, ``_n_lines``, ``_n_dropped`` and ``_dropped``."""
     marked = docs.withColumn("_body", F.xxhash64("text")).join(
         dropped.select(F.col("doc_id").alias("_id"), F.col("body").alias("_hash"), F.col("dropped").alias("_dropped")),
         (F.col("doc_id") == F.col("_id")) & (F.col("_body") == F.col("_hash")),
@@ -72,8 +74,18 @@ def without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     is_kept = lambda _, i: F.coalesce(F.getbit(F.element_at("_dropped", F.floor(i / 64).cast("int")), i % 64), F.lit(0)) == 0
     kept = F.when(F.col("_dropped").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(F.filter(lines, is_kept), "\n"))
     lost = F.aggregate(F.map_values("_dropped"), F.lit(0).cast("long"), lambda n, bits: n + F.bit_count(bits))
-    return marked.withColumns({
-        "n_lines": F.size(lines).cast("long"),
-        "n_dropped": F.coalesce(lost, F.lit(0).cast("long")),
-        "text": kept,
-    }).select(*docs.columns, "n_lines", "n_dropped")
+    return marked.withColumns({"_n_lines": F.size(lines).cast("long"), "_n_dropped": F.coalesce(lost, F.lit(0).cast("long")), "_kept": kept})
+
+
+def without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """For each document, ``doc_id``, ``text`` without the marked lines,
+    ``n_lines`` (before), ``n_dropped`` and ``dropped``, the bitmap of the lines
+    that went (NULL if none did)."""
+    return _marked(docs, dropped).select("doc_id", F.col("_kept").alias("text"), *[F.col(f"_{c}").alias(c) for c in ("n_lines", "n_dropped", "dropped")])
+
+
+def cleaned_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs``, with all columns, without the marked lines and without the
+    documents of which only white space is left by that."""
+    stays = (F.col("_n_dropped") == 0) | (F.btrim("_kept", F.lit(SPACES)) != "")
+    return _marked(docs, dropped).where(stays).withColumn("text", F.col("_kept")).select(*docs.columns)

@@ -71,9 +71,9 @@ def repeated_by(docs: DataFrame, takes: DataFrame) -> DataFrame:
     takes = takes.groupBy(F.col("doc_id").alias("_id"), F.col("body").alias("_body")).agg(
         F.max("taken").alias("_taken"), F.max("size").alias("_size")
     )
-    rest = F.expr("_taken - (copy - 1) * _size")
+    rest = F.expr("_taken - (_copy - 1) * _size")
     first_words = F.array_join(F.slice(F.split(F.btrim("text", F.lit(SPACES)), "[ \t-\r]+"), 1, rest.cast("int")), " ")
     text = F.when(rest >= F.col("_size"), F.col("text")).otherwise(first_words)
     joined = docs.join(takes, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_body")))
-    copies = joined.where("_taken > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))))
+    copies = joined.where("_taken > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))))
     return copies.withColumn("text", text).select(*docs.columns)

@@ -10,11 +10,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.llm.tables import shuffle_partitions, stored
+from hourcast.llm.tables import stored
 
-#: Pieces packed together in one task, at most on average and, for small
-#: inputs, at least.
-MOST_PIECES, LEAST_PIECES = 50_000, 2_000
+#: Pieces packed together in one task, on average at most.
+GROUP_PIECES = 10_000
 
 
 def pack(lengths: np.ndarray, capacities: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,7 +73,7 @@ def packed_sequences(lengths: DataFrame, capacities: Sequence[int] = (512, 1024,
     A document longer than the largest capacity is cut into pieces of that
     capacity and a rest. Pieces are dealt at random into groups of bounded
     size, which tasks pack on their own (see ``pack``); at that size a group
-    wastes no more than the whole would.
+    wastes no more than the whole would. The result depends on the rows alone.
 
     Returns one row per piece: ``doc_id, piece, start, length`` (place in the
     document), ``sequence_id, capacity, position`` (place in the sequence).
@@ -90,7 +89,7 @@ def packed_sequences(lengths: DataFrame, capacities: Sequence[int] = (512, 1024,
     )
     pieces = stored(pieces, "pieces")
     n = pieces.count()
-    groups = max(-(-n // MOST_PIECES), min(shuffle_partitions(lengths.sparkSession), n // LEAST_PIECES), 1)
+    groups = max(-(-n // GROUP_PIECES), 1)
 
     def pack_group(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True], ignore_index=True)

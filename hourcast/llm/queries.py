@@ -55,7 +55,7 @@ def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     bitmap, and a digest of what stays."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     cleaned = lines.without_lines(docs, lines.repeated_lines(docs))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"), "dropped")
 
 
 def token_archive(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

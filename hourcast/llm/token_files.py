@@ -159,6 +159,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                     pa.array([b - a for a, b in zip(row["offsets"], ends, strict=True)], pa.int64()), pa.array(sums, pa.int64()),
                 ], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return blocks.join(slots, "slot").select(
+    # One row per partition that wrote blocks.
+    return blocks.join(F.broadcast(slots), "slot").select(
         "slot_start", "start", "n_tokens", "width", "doc_ids", "offsets", "packed"
     ).mapInArrow(unpack, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -265,6 +265,8 @@ def train_on(docs: DataFrame, labels: DataFrame) -> Network:
 
 def _scored(network: Network, batch: pa.RecordBatch, text: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Parts of a batch of bounded text, with the scores of their rows."""
+    if not batch.num_rows:
+        return
     chars = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0)))
     starts = np.flatnonzero(np.diff(chars // HELD, prepend=-1))
     for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
