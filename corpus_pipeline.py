@@ -23,16 +23,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops lines that an earlier document already holds, and documents of
     which nothing stays."""
-    cleaned = lines.without_lines(docs, lines.repeated_lines(docs))
-    cleaned = cleaned.where((F.col("n_dropped") == 0) | (F.trim("text") != ""))
+    cleaned = lines.cleaned_documents(docs, lines.repeated_lines(docs))
     return cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document of the smallest id of each group of similar ones."""
+    """Keeps the document of the smallest id of each group of similar ones.
+
+    Of rows that repeat both id and text one stays. Documents without an id
+    cannot be named as copies: of them, only exact copies go."""
     groups = jaccard.similar_documents(docs)
     others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    key = F.struct(F.coalesce("doc_id", F.lit(0)), F.col("doc_id").isNull(), F.xxhash64("text"))
+    repeated = stored(docs.groupBy(key.alias("key")).count().where("count > 1").select(F.xxhash64("key").alias("key")), "repeated")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, F.xxhash64(key) == F.col("key"), "left_anti")
+    return once.union(kept.join(repeated, F.xxhash64(key) == F.col("key"), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
