@@ -26,7 +26,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,6 +122,35 @@ def load_bundles(model_bundles: DataFrame, bundle_ids: list[int] | None = None)
     return bundles
 
 
+BUNDLE_SCHEMA = "bundle_id bigint, bundle_name string, kind string, i int, j int, feature string, value double"
+
+
+def bundle_rows(bundle: Bundle) -> list[tuple]:
+    """A bundle as parameter rows, the inverse of ``bundles_from_rows``."""
+    named = list(enumerate(bundle.features, start=1))
+    rows = [(kind, None, j, feature, values[j - 1]) for kind, values in (("x_offset", bundle.x_offset), ("x_scale", bundle.x_scale), ("pca_mean", bundle.pca_mean)) for j, feature in named]
+    rows += [("pca_loading", i, j, feature, loading[j - 1]) for i, loading in enumerate(bundle.loadings, start=1) for j, feature in named]
+    rows += [("weight", i, j, None, value) for i, step in enumerate(bundle.weights, start=1) for j, value in enumerate(step, start=1)]
+    rows += [(kind, None, None, None, getattr(bundle, kind)) for kind in ("y_offset", "y_scale", "bias")]
+    return [(bundle.bundle_id, bundle.name, *row[:4], float(row[4])) for row in rows]
+
+
+def publish_bundle(spark: SparkSession, bundle: Bundle, store: str) -> DataFrame:
+    """Adds a bundle to a folder of bundles and returns its rows as stored.
+
+    The bundle is one file, which appears whole or not at all, so a scorer never
+    loads half a model. A bundle that exists is never replaced.
+    """
+    path = f"{store}/stored_id={bundle.bundle_id}"
+    spark.createDataFrame(bundle_rows(bundle), BUNDLE_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(BUNDLE_SCHEMA).parquet(path)
+
+
+def read_bundles(spark: SparkSession, store: str) -> DataFrame:
+    """The parameter rows of all bundles of a folder."""
+    return spark.read.schema(BUNDLE_SCHEMA).parquet(store).drop("stored_id")
+
+
 def load_bundle(model_bundles: DataFrame, bundle_id: int = DEFAULT_BUNDLE) -> Bundle:
     return load_bundles(model_bundles, [bundle_id])[bundle_id]
 
@@ -155,7 +184,7 @@ def scaled_values(bundle: Bundle) -> Column:
     return F.expr(scaled_sql(bundle))
 
 
-def _batch_matrix_udf(width: int, apply, result_type: T.DataType):
+def batch_matrix_udf(width: int, apply, result_type: T.DataType):
     """Pandas UDF over an array column: stacks the non-NULL arrays of an
     Arrow batch into one matrix, applies ``apply`` to it and returns one
     result per row (NULL where the input is NULL).
@@ -187,7 +216,7 @@ def projector(bundle: Bundle):
     (a few kilobytes, fixed by the feature count)."""
     mean = np.asarray(bundle.pca_mean, dtype=np.float64)
     loadings = np.asarray(bundle.loadings, dtype=np.float64).T
-    return _batch_matrix_udf(len(mean), lambda z: (z - mean) @ loadings, T.ArrayType(T.DoubleType()))
+    return batch_matrix_udf(len(mean), lambda z: (z - mean) @ loadings, T.ArrayType(T.DoubleType()))
 
 
 def scorer(bundle: Bundle):
@@ -196,7 +225,7 @@ def scorer(bundle: Bundle):
     to a price."""
     weights = np.asarray([w for row in bundle.weights for w in row], dtype=np.float64)
     bias, y_scale, y_offset = bundle.bias, bundle.y_scale, bundle.y_offset
-    return _batch_matrix_udf(len(weights), lambda x: (bias + x @ weights) * y_scale + y_offset, T.DoubleType())
+    return batch_matrix_udf(len(weights), lambda x: (bias + x @ weights) * y_scale + y_offset, T.DoubleType())
 
 
 def scaled_target(bundle: Bundle, price: Column | None = None) -> Column:
@@ -241,7 +270,7 @@ def by_series(steps: DataFrame) -> DataFrame:
     return steps.repartition(n, "series_id")
 
 
-def score_rows(merged: DataFrame, bundle: Bundle, keep: list[str] | None = None) -> DataFrame:
+def score_rows(merged: DataFrame, bundle: Bundle, keep: list[str] | None = None, score=None) -> DataFrame:
     """Windows, forecasts and stored predictions for every merged row.
 
     Output columns: series_id, timestamp, price_actual, complete, ordinal
@@ -251,13 +280,13 @@ def score_rows(merged: DataFrame, bundle: Bundle, keep: list[str] | None = None)
     predicted_price (forecast of the latest earlier complete row; 0 if none
     or if that row had no window).
 
-    Only the narrow step rows are shuffled, once, by series. The alignment
-    window carries the previous complete row's window rather than its score,
-    so both scoring calls run after the last window and add no shuffle.
+    ``score`` turns a column of flattened windows into prices; by default it
+    is the bundle's linear model. Each window is scored once, and rows are
+    dealt by series again with their score, without the window unless it is
+    asked for.
     """
     n = bundle.window_length
-    keep = keep or []
-    rows = by_series(with_steps(merged, bundle).select(*S.KEYS, "price_actual", "complete", "step", *keep))
+    rows = by_series(with_steps(merged, bundle).select(*S.KEYS, "price_actual", "complete", "step", *(keep or [])))
     by_time = Window.partitionBy("series_id").orderBy("timestamp")
     rows = rows.withColumn(
         "ordinal",
@@ -274,16 +303,10 @@ def score_rows(merged: DataFrame, bundle: Bundle, keep: list[str] | None = None)
     rows = rows.withColumns(
         {"window": F.when(full, F.col("_win")), "first_timestamp": F.when(full, F.col("_oldest"))}
     ).drop("_win", "_oldest")
-    latest = F.when(F.col("complete"), F.struct(F.col("window").alias("w")))
+    rows = rows.withColumn("forecast", (score or scorer(bundle))(F.flatten("window")))
+    latest = F.when(F.col("complete"), F.struct("forecast"))
     previous = F.last(latest, ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, -1))
-    rows = rows.withColumn("_prev", previous.getField("w"))
-    score = scorer(bundle)
-    return rows.withColumns(
-        {
-            "forecast": score(F.flatten("window")),
-            "predicted_price": F.coalesce(score(F.flatten("_prev")), F.lit(0.0)),
-        }
-    ).drop("_prev")
+    return rows.withColumn("predicted_price", F.coalesce(previous.getField("forecast"), F.lit(0.0)))
 
 
 def score_bundles(merged: DataFrame, bundles: list[Bundle], keep: list[str] | None = None) -> DataFrame:
@@ -335,16 +358,10 @@ def score_bundles(merged: DataFrame, bundles: list[Bundle], keep: list[str] | No
     windows = {f"_w{i}": F.when(full, F.col(f"_c{i}")) for i in range(len(bundles))}
     windows["first_timestamp"] = F.when(full, F.col("_oldest"))
     rows = rows.withColumns(windows)
-    latest = F.when(F.col("complete"), F.struct(*[F.col(f"_w{i}").alias(f"w{i}") for i in range(len(bundles))]))
-    rows = rows.withColumn(
-        "_prev", F.last(latest, ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, -1))
-    )
-    scores = {}
-    for i, b in enumerate(bundles):
-        score = scorer(b)
-        scores[f"_f{i}"] = score(F.flatten(f"_w{i}"))
-        scores[f"_p{i}"] = F.coalesce(score(F.flatten(F.col("_prev").getField(f"w{i}"))), F.lit(0.0))
-    rows = rows.withColumns(scores)
+    rows = rows.withColumns({f"_f{i}": scorer(b)(F.flatten(f"_w{i}")) for i, b in enumerate(bundles)})
+    latest = F.when(F.col("complete"), F.struct(*[f"_f{i}" for i in range(len(bundles))]))
+    rows = rows.withColumn("_prev", F.last(latest, ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, -1)))
+    rows = rows.withColumns({f"_p{i}": F.coalesce(F.col("_prev").getField(f"_f{i}"), F.lit(0.0)) for i in range(len(bundles))})
     per_bundle = F.array(
         *[
             F.struct(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hourcast import schema as S
 from hourcast.operators import forecast as FC
+from hourcast.operators import recurrent as RN
 from hourcast.plans import feeds
 from hourcast.session import read_table
 
@@ -17,13 +18,17 @@ def merged_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.join_feeds(spark, data_dir)
 
 
-def bundles(spark: SparkSession, data_dir: str, bundle_ids: list[int] | None = None) -> dict[int, FC.Bundle]:
-    """Model parameters as they are stored now, so a job never scores with replaced ones."""
-    return FC.load_bundles(read_table(spark, data_dir, "model_bundles"), bundle_ids)
+def bundles(spark: SparkSession, data_dir: str, bundle_ids: list[int] | None = None, store: str | None = None) -> dict[int, FC.Bundle]:
+    """Model parameters as they are stored now, so a job never scores with
+    replaced ones. ``store`` is a folder of further, retrained bundles."""
+    rows = read_table(spark, data_dir, "model_bundles")
+    if store is not None:
+        rows = rows.unionByName(FC.read_bundles(spark, store))
+    return FC.load_bundles(rows, bundle_ids)
 
 
-def bundle(spark: SparkSession, data_dir: str, bundle_id: int = FC.DEFAULT_BUNDLE) -> FC.Bundle:
-    return bundles(spark, data_dir, [bundle_id])[bundle_id]
+def bundle(spark: SparkSession, data_dir: str, bundle_id: int = FC.DEFAULT_BUNDLE, store: str | None = None) -> FC.Bundle:
+    return bundles(spark, data_dir, [bundle_id], store)[bundle_id]
 
 
 def feature_vectors(spark: SparkSession, data_dir: str, bundle_id: int = FC.DEFAULT_BUNDLE) -> DataFrame:
@@ -53,8 +58,8 @@ def step_vectors(spark: SparkSession, data_dir: str, bundle_id: int = FC.DEFAULT
     return _complete_steps(spark, data_dir, bundle_id).select(*S.KEYS, "step")
 
 
-def scored(spark: SparkSession, data_dir: str, bundle_id: int = FC.DEFAULT_BUNDLE) -> tuple[DataFrame, FC.Bundle]:
-    b = bundle(spark, data_dir, bundle_id)
+def scored(spark: SparkSession, data_dir: str, bundle_id: int = FC.DEFAULT_BUNDLE, store: str | None = None) -> tuple[DataFrame, FC.Bundle]:
+    b = bundle(spark, data_dir, bundle_id, store)
     return FC.score_rows(merged_by_series(spark, data_dir), b), b
 
 
@@ -71,12 +76,22 @@ def score_windows(spark: SparkSession, data_dir: str, bundle_ids: list[int] | No
     return rows.filter(F.col("forecast").isNotNull()).select("bundle_id", *S.KEYS, "forecast")
 
 
-def batch_forecast(spark: SparkSession, data_dir: str, bundle_id: int = FC.DEFAULT_BUNDLE) -> DataFrame:
-    """Stored forecast of every merged row, as the streaming scorer writes it."""
-    rows, _ = scored(spark, data_dir, bundle_id)
+def batch_forecast(spark: SparkSession, data_dir: str, bundle_id: int = FC.DEFAULT_BUNDLE, store: str | None = None) -> DataFrame:
+    """Stored forecast of every merged row, as the streaming scorer writes it.
+    ``store`` is a folder of retrained bundles to look in as well."""
+    rows, _ = scored(spark, data_dir, bundle_id, store)
     return rows.select(*S.KEYS, "predicted_price")
 
 
+def lstm_forecast(spark: SparkSession, data_dir: str, weights: str | None = None) -> DataFrame:
+    """Stored forecast of every merged row by a recurrent network over the
+    windows of the default bundle. ``weights`` is the folder of a trained
+    network (see ``training.train_lstm``); without it, fixed ones stand in."""
+    b = bundle(spark, data_dir)
+    trained = RN.stand_in_weights(b.n_components + 1) if weights is None else RN.load_weights(spark.read.schema(RN.WEIGHT_SCHEMA).parquet(weights))
+    return FC.score_rows(merged_by_series(spark, data_dir), b, score=RN.scorer(b, trained)).select(*S.KEYS, "predicted_price")
+
+
 def actual_vs_forecast(spark: SparkSession, data_dir: str, bundle_id: int = FC.DEFAULT_BUNDLE) -> DataFrame:
     """Actual price of each complete row beside the forecast made before it."""
     rows, b = scored(spark, data_dir, bundle_id)

@@ -76,6 +76,19 @@ def price_profile_by_business_hour(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def temperature_demand_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of each city's and the weighted temperature with the load,
+    per series; NULL where either does not vary."""
+    regions = {**{city: S.city_column("temp", city) for city in S.CITIES}, "weighted": "temp_weighted"}
+    merged = feeds.join_feeds(spark, data_dir, ["total_load_actual", *regions.values()])
+    pairs = F.array(*[F.struct(F.lit(name).alias("region"), F.col(c).alias("temp")) for name, c in regions.items()])
+    rows = merged.select("series_id", F.col("total_load_actual").alias("load"), F.inline(pairs))
+    both = F.col("temp").isNotNull() & F.col("load").isNotNull()
+    temp, load = F.when(both, F.col("temp")), F.when(both, F.col("load"))
+    varies = (F.min(temp) < F.max(temp)) & (F.min(load) < F.max(load))
+    return rows.groupBy("series_id", "region").agg(F.count_if(both).alias("n"), F.when(varies, F.corr(temp, load)).alias("correlation"))
+
+
 def weather_city_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily temperature extremes (Celsius) and rain per series and city."""
     measures = ["temp_min", "temp_max", "rain_1h"]

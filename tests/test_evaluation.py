@@ -49,7 +49,7 @@ def test_scaler_and_pca_match_numpy(spark, small_dir):
 
 
 def test_forecaster_reaches_least_squares_minimum(spark, small_dir):
-    merged, _, cut, fitted, _ = evaluation._fitted(spark, small_dir)
+    merged, _, cut, fitted, _ = evaluation.fitted(spark, small_dir)
     examples = E.window_examples(FC.score_rows(merged, fitted))
     examples = examples.withColumn("split", E.split_label(cut, F.col("label_timestamp")))
     rows = examples.filter("split = 'train'").select(F.flatten("window").alias("w"), "label").collect()
