@@ -7,8 +7,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from hourcast.plans import feeds, quality, streams
+from hourcast.plans import feeds, forecasting, io, quality, streams
+from hourcast.sources import messages as M
 from hourcast.streaming import ingest as SI
+from hourcast.streaming import live
 
 
 def _inbox(tiny_dir, table):
@@ -58,6 +60,59 @@ def test_ingest_streams_equal_batch_with_many_files_in_a_batch(spark, small_dir,
     assert same_rows(spark.read.parquet(f"{out}/merged"), feeds.join_feeds(spark, small_dir))
 
 
+def test_live_job_equals_the_batch_jobs_across_restarts(spark, tiny_dir, tmp_path, capfd):
+    root, bundle = str(tmp_path), forecasting.bundle(spark, tiny_dir)
+    for files in (range(3), range(3, 6)):
+        for table in ("energy_msgs", "weather_msgs"):
+            _deliver(spark, tiny_dir, table, f"{root}/{table}", files, 6)
+        queries = live.start(spark, f"{root}/energy_msgs", f"{root}/weather_msgs", root, bundle, "3650 days", show=2)
+        live.drain(queries)
+        if files.start == 0:
+            live.stop(queries)
+    live.close(spark, queries, root)
+    assert not any(q.isActive for q in queries.values())
+    tables = lambda name: spark.read.parquet(f"{root}/tables/{name}")
+    assert same_rows(tables("energy"), feeds.curate_energy(spark, tiny_dir))
+    assert same_rows(tables("weather"), feeds.curate_weather(spark, tiny_dir))
+    messages = spark.read.text(f"{root}/tables/messages/0*").select("value")
+    assert same_rows(messages, io.emit_merged_messages(spark, tiny_dir).select("value"))
+    expected = {(r.series_id, r.timestamp): r.predicted_price for r in forecasting.batch_forecast(spark, tiny_dir).collect()}
+    found = live.forecasts(spark, root).collect()
+    assert len(found) == len(expected)
+    assert all(abs(expected[r.series_id, r.timestamp] - r.predicted_price) < 1e-9 for r in found)
+    assert "batch 0" in capfd.readouterr().out
+
+
+def test_a_repeated_batch_is_published_once(spark, tmp_path):
+    publish = SI.publisher(str(tmp_path))
+    rows = spark.range(5)
+    # The first attempt is cut short after three messages.
+    publish(rows.where("id < 3"), 0)
+    for _ in range(2):
+        publish(rows, 0)
+    publish(rows, 1)
+    assert spark.read.text(f"{tmp_path}/*").count() == 10
+    SI.publisher(str(tmp_path), "json", {"path": f"{tmp_path}/other"})(rows, 0)
+    assert spark.read.text(f"{tmp_path}/other").count() == 5
+
+
+def test_late_rows_are_counted(spark, tmp_path):
+    # Messages made up for the test: one hour each, on the given day of 2024.
+    def deliver(days, first_id):
+        rows = [(first_id + i, 1, None, None, bytearray(f'{{"time": "2024-01-{day:02d} 05:00:00+00:00", "price actual": 1}}'.encode())) for i, day in enumerate(days)]
+        spark.createDataFrame(rows, M.MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/energy")
+
+    spark.createDataFrame([], M.MESSAGE_SCHEMA).write.parquet(f"{tmp_path}/weather")
+    found = []
+    for days, first_id in (([10, 20], 0), ([3, 4, 5, 19, 21], 10)):
+        deliver(days, first_id)
+        energy, weather = SI.start_ingest(spark, f"{tmp_path}/energy", f"{tmp_path}/weather", f"{tmp_path}/out", f"{tmp_path}/checkpoints", "2 days")
+        SI.await_all([energy, weather])
+        found += SI.late_rows({"energy": energy, "weather": weather})
+    assert [(name, late) for name, _, late in found] == [("energy", 3)]
+    assert sorted(r.timestamp.day for r in spark.read.parquet(f"{tmp_path}/out/energy").collect()) == [10, 19, 20, 21]
+
+
 def test_weather_stream_reads_a_table_of_part_files(spark, tiny_dir):
     folder = tempfile.mkdtemp(prefix="parts-")
     spark.read.parquet(f"{tiny_dir}/weather_msgs.parquet").repartition(3).write.parquet(f"{folder}/weather_msgs.parquet")
