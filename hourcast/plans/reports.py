@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +12,6 @@ from hourcast.operators import dashboard as D
 from hourcast.operators import reshape as R
 from hourcast.plans import feeds
 from hourcast.session import read_table
-from hourcast.sources import keyed
 
 KELVIN = 273.15
 
@@ -155,8 +155,12 @@ POSITION_SCHEMA = "topic string, position bigint"
 
 def stored_position(spark: SparkSession, position_table: str, topic: str) -> str | int:
     """The committed msg_id of a topic in a position table, or 'earliest'."""
-    rows = keyed.current(spark, position_table, POSITION_SCHEMA).filter(F.col("topic") == topic).collect()
-    return rows[0]["position"] if rows else "earliest"
+    try:
+        log = spark.read.schema(POSITION_SCHEMA).parquet(position_table)
+    except AnalysisException:
+        return "earliest"
+    latest = log.where(F.col("topic") == topic).agg(F.max("position")).first()[0]
+    return "earliest" if latest is None else latest
 
 
 def resume_topic(spark: SparkSession, data_dir: str, topic: str, position_table: str) -> DataFrame:
@@ -165,7 +169,7 @@ def resume_topic(spark: SparkSession, data_dir: str, topic: str, position_table:
 
 
 def commit_position(spark: SparkSession, position_table: str, topic: str, consumed: DataFrame) -> None:
-    """Stores the highest msg_id of the consumed messages as the topic's position
-    (nothing changes when none were consumed)."""
-    latest = consumed.agg(F.max("msg_id").alias("position")).filter(F.col("position").isNotNull())
-    keyed.merge(spark, position_table, latest.select(F.lit(topic).alias("topic"), "position"), ["topic"], "upsert")
+    """Adds the highest msg_id of the consumed messages to the log of positions,
+    of which the highest counts (nothing changes when none were consumed)."""
+    latest = consumed.agg(F.max("msg_id").alias("position")).where("position IS NOT NULL")
+    latest.select(F.lit(topic).alias("topic"), "position").write.mode("append").parquet(position_table)

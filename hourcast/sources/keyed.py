@@ -1,69 +1,53 @@
-"""Keyed serving tables with idempotent merges.
+"""Serving tables with one row per key, stored by UTC day.
 
-A table is a folder of numbered snapshots (``v=<n>``). A merge writes the next
-snapshot from the current one and the incoming rows, then marks it complete;
-readers take the newest complete snapshot. A merge that fails part-way leaves
-an incomplete folder that no reader sees, and re-applying the same rows
-gives the same table, so retries never duplicate keys.
+A merge reads and rewrites only the days that its rows fall on. Applying the
+same rows again gives the same table, so a merge that failed part-way is simply
+repeated.
 """
 
 from __future__ import annotations
 
-import re
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourcast import schema as S
+from hourcast.functions.columns import utc_day
+from hourcast.session import materialize
 
-DONE = "_COMMITTED"
-
-
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+DAY = "stored_day"
 
 
-def _versions(spark: SparkSession, table: str, complete_only: bool = True) -> list[int]:
-    fs, root, jvm = _hadoop_fs(spark, table)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        m = re.fullmatch(r"v=(\d+)", status.getPath().getName())
-        if m and (not complete_only or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), DONE))):
-            out.append(int(m.group(1)))
-    return sorted(out)
+def _stored(spark: SparkSession, table: str, schema) -> DataFrame:
+    """The table with its day column; empty if it does not exist yet."""
+    try:
+        return spark.read.schema(schema).parquet(table).withColumn(DAY, F.col(DAY).cast("date"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema).withColumn(DAY, F.lit(None).cast("date"))
 
 
 def current(spark: SparkSession, table: str, schema) -> DataFrame:
-    """The newest complete snapshot, or an empty table of the given schema."""
-    versions = _versions(spark, table)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table}/v={versions[-1]}")
+    """All rows of the table (none if it does not exist yet)."""
+    return _stored(spark, table, schema).drop(DAY)
 
 
-def merge(spark: SparkSession, table: str, rows: DataFrame, keys: list[str] | None = None,
-          mode: str = "insert") -> int:
-    """Merges rows into the keyed table and returns the new snapshot number.
+def merge(spark: SparkSession, table: str, rows: DataFrame, mode: str = "insert") -> None:
+    """Merges rows, unique in ``series_id, timestamp``, into the table.
 
-    ``insert``: keys not yet in the table are added, existing keys are kept.
+    ``insert``: keys not yet in the table are added, existing rows are kept.
     ``upsert``: incoming rows replace existing rows with the same key.
-    Incoming rows must be unique per key.
     """
-    keys = keys or S.KEYS
-    old = current(spark, table, rows.schema)
+    rows = materialize(rows.withColumn(DAY, F.expr(utc_day())))
+    days = rows.select(DAY).distinct()
+    touched = _stored(spark, table, rows.drop(DAY).schema).join(F.broadcast(days), DAY, "left_semi").select(*rows.columns)
     if mode == "insert":
-        merged = old.unionByName(rows.join(old.select(*keys), keys, "left_anti"))
+        merged = touched.unionByName(rows.join(touched.select(*S.KEYS), S.KEYS, "left_anti"))
     elif mode == "upsert":
-        merged = old.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
+        merged = touched.join(rows.select(*S.KEYS), S.KEYS, "left_anti").unionByName(rows)
     else:
         raise ValueError(f"unknown merge mode: {mode}")
-    taken = _versions(spark, table, complete_only=False)
-    nxt = (taken[-1] + 1) if taken else 0
-    target = f"{table}/v={nxt}"
-    merged.write.mode("errorifexists").parquet(target)
-    fs, _, jvm = _hadoop_fs(spark, target)
-    fs.create(jvm.org.apache.hadoop.fs.Path(target, DONE)).close()
-    return nxt
+    # Written aside first: the days to replace are those it was read from.
+    merged = materialize(merged.repartition(DAY))
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(table)
