@@ -25,6 +25,10 @@ from hourcast.sources import messages as M
 NO_TIME = "TIMESTAMP '0001-01-01 00:00:00 UTC'"
 
 
+#: Up to so many fields are picked one by one.
+NARROW = 12
+
+
 def first_delivery(decoded: DataFrame, fields: dict[str, str]) -> DataFrame:
     """One row per ``(series_id, timestamp)``: the given fields (name to SQL
     expression over the decoded row) of the message with the lowest ``msg_id``.
@@ -37,12 +41,16 @@ def first_delivery(decoded: DataFrame, fields: dict[str, str]) -> DataFrame:
     known hash partitioning on ``(series_id, timestamp)``, which the feed
     join reuses without another shuffle.
     """
-    # The message id keeps the struct from being empty when only keys are asked for.
-    packed = F.expr("named_struct('_id', msg_id" + "".join(f", '{name}', {sql}" for name, sql in fields.items()) + ")")
     first_id = F.when(F.col("timestamp").isNotNull(), F.col("msg_id"))
     key = F.coalesce(F.col("timestamp"), F.expr(NO_TIME)).alias("timestamp")
-    winners = decoded.groupBy("series_id", key).agg(F.min_by(packed, first_id).alias("w"))
-    return winners.filter(F.col("w").isNotNull()).select("series_id", "timestamp", *[f"w.{name}" for name in fields])
+    groups = decoded.groupBy("series_id", key)
+    if len(fields) <= NARROW:
+        # Single numbers are aggregated in a hash table; a struct would be sorted.
+        winners = groups.agg(F.min(first_id).alias("_id"), *[F.min_by(F.expr(sql), first_id).alias(name) for name, sql in fields.items()])
+        return winners.filter(F.col("_id").isNotNull()).drop("_id")
+    packed = F.expr("named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")")
+    winners = groups.agg(F.min_by(packed, first_id).alias("w"))
+    return winners.filter(F.col("w").isNotNull()).select("series_id", "timestamp", "w.*")
 
 
 def payload_field(key: str) -> str:

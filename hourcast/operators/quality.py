@@ -183,24 +183,25 @@ def replay_order(decoded: DataFrame, block: int = MSG_BLOCK) -> DataFrame:
     """1-based position of each message within its series ordered by event
     time, ties by msg_id.
 
-    Rows are grouped by (series, time, msg_id block); a window over those
-    group counts gives each group's offset, and ranks are numbered within a
-    group, so neither a busy series nor a busy hour lands in one task whole.
-    Messages without a usable time count for nothing and get no rank.
+    Messages are counted per hour, and only the hours of a series are ordered
+    as a whole; within an hour, counts per msg_id block are, and within a block
+    single messages. So neither a busy series nor a busy hour lands in one task
+    whole. Messages without a usable time count for nothing and get no rank.
     """
     rows = materialize(
         decoded.select("series_id", "msg_id", "timestamp").withColumn("_blk", F.floor(F.col("msg_id") / block))
+        .withColumn("_hour", F.floor(F.unix_seconds("timestamp") / 3600))
     )
-    groups = rows.groupBy("series_id", "timestamp", "_blk").agg(F.count("timestamp").alias("_n"))
-    before = Window.partitionBy("series_id").orderBy("timestamp", "_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = groups.select(
-        "series_id", "timestamp", "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
+    earlier = lambda *keys, order: F.coalesce(
+        F.sum("_n").over(Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     )
-    rows = rows.join(offsets, ["series_id", "timestamp", "_blk"])
+    blocks = rows.groupBy("series_id", "_hour", "timestamp", "_blk").agg(F.count("timestamp").alias("_n"))
+    hours = blocks.groupBy("series_id", "_hour").agg(F.sum("_n").alias("_n"))
+    hours = hours.select("series_id", "_hour", earlier("series_id", order=["_hour"]).alias("_before"))
+    offsets = blocks.withColumn("_off", earlier("series_id", "_hour", order=["timestamp", "_blk"])).drop("_n").join(hours, ["series_id", "_hour"])
+    ranked = rows.where("timestamp IS NOT NULL").join(offsets, ["series_id", "_hour", "timestamp", "_blk"])
     within = Window.partitionBy("series_id", "timestamp", "_blk").orderBy("msg_id")
-    rank = F.when(F.col("timestamp").isNotNull(), F.col("_off") + F.row_number().over(within))
-    ranked = rows.select("series_id", "msg_id", "timestamp", rank.alias("replay_rank"))
-    return ranked.filter(F.col("replay_rank").isNotNull())
+    return ranked.select("series_id", "msg_id", "timestamp", (F.col("_before") + F.col("_off") + F.row_number().over(within)).alias("replay_rank"))
 
 
 def _sql_type(dt) -> str:

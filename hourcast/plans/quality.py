@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from hourcast.operators import curate as CU
 from hourcast.operators import quality as Q
 from hourcast.operators import forecast as FC
 from hourcast.plans import feeds, forecasting
-from hourcast.session import new_output_dir
+from hourcast.session import materialize, new_output_dir
 from hourcast.sources import messages as M
 
 
@@ -150,36 +152,36 @@ def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns at each stage from raw messages to predictions.
 
-    One Spark job: every stage's count is an aggregate, and the aggregates
-    are stacked into one small table.
+    Messages and objects are counted while the feeds are parsed, and the
+    curated rows are written once for all later stages.
     """
     b = forecasting.bundle(spark, data_dir)
-    energy_msgs = M.read_topic(spark, data_dir, "energy")
-    weather_msgs = M.read_topic(spark, data_dir, "weather")
-    merged = feeds.join_feeds(spark, data_dir)
-    scored = FC.score_rows(merged, b)
-    stages = [
-        ("energy_messages", energy_msgs, len(M.MESSAGE_SCHEMA.fields)),
-        ("weather_messages", weather_msgs, len(M.MESSAGE_SCHEMA.fields)),
-        ("energy_objects", M.decode(energy_msgs, S.ENERGY).filter("is_object"), len(S.ENERGY.fields)),
-        ("weather_objects", M.decode(weather_msgs, S.WEATHER).filter("is_object"), len(S.WEATHER.fields)),
-        ("energy_curated", feeds.curate_energy(spark, data_dir), len(S.ENERGY_COLUMNS)),
-        ("weather_curated", feeds.curate_weather(spark, data_dir), len(S.WEATHER_COLUMNS)),
-        ("joined", merged, len(S.MERGED_COLUMNS)),
-        ("complete", merged.filter(FC.is_complete(b)), len(S.MERGED_COLUMNS)),
-        ("windows", scored.filter(F.col("window").isNotNull()), 4),
-        ("predictions", scored, len(S.PREDICTION_COLUMNS)),
-    ]
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("stage"), "rows", F.lit(cols).cast("int").alias("columns")
-        )
-        for name, df, cols in stages
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    one = F.lit(1)
+    parts, curated = [], {}
+    for name, finish in (("energy", feeds.curate_energy), ("weather", feeds.curate_weather)):
+        totals = _timed(spark, data_dir, name).agg(F.count(one).alias("messages"), F.count_if("is_object").alias("objects"))
+        parts.append((totals, {f"{name}_{stage}": stage for stage in ("messages", "objects")}))
+        curated[name] = materialize(finish(spark, data_dir))
+    merged = CU.join_feeds(curated["energy"], curated["weather"])
+    scored = FC.score_rows(merged, b).agg(
+        F.count(one).alias("joined"), F.count_if("complete").alias("complete"), F.count("window").alias("windows"), F.count(one).alias("predictions")
+    )
+    widths = {
+        "energy_messages": len(M.MESSAGE_SCHEMA.fields), "weather_messages": len(M.MESSAGE_SCHEMA.fields),
+        "energy_objects": len(S.ENERGY.fields), "weather_objects": len(S.WEATHER.fields),
+        "energy_curated": len(S.ENERGY_COLUMNS), "weather_curated": len(S.WEATHER_COLUMNS),
+        "joined": len(S.MERGED_COLUMNS), "complete": len(S.MERGED_COLUMNS), "windows": 4, "predictions": len(S.PREDICTION_COLUMNS),
+    }
+
+    def listed(totals: DataFrame, stages: dict[str, str]) -> DataFrame:
+        """Counts of one row as a row per stage."""
+        return totals.select(F.inline(F.array(*[
+            F.struct(F.lit(stage).alias("stage"), F.col(c).alias("rows"), F.lit(widths[stage]).alias("columns")) for stage, c in stages.items()
+        ])))
+
+    parts += [(table.agg(F.count(one).alias("n")), {f"{name}_curated": "n"}) for name, table in curated.items()]
+    parts.append((scored, {stage: stage for stage in ("joined", "complete", "windows", "predictions")}))
+    return reduce(DataFrame.unionByName, [listed(*part) for part in parts])
 
 
 def arrival_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
