@@ -29,9 +29,10 @@ NO_TIME = "TIMESTAMP '0001-01-01 00:00:00 UTC'"
 NARROW = 12
 
 
-def first_delivery(decoded: DataFrame, fields: dict[str, str]) -> DataFrame:
+def first_delivery(decoded: DataFrame, fields: dict[str, str], order: str = "msg_id") -> DataFrame:
     """One row per ``(series_id, timestamp)``: the given fields (name to SQL
-    expression over the decoded row) of the message with the lowest ``msg_id``.
+    expression over the decoded row) of the message with the lowest ``msg_id``,
+    or with the lowest value of another ``order``, in SQL.
 
     Messages without a usable time are grouped under a stand-in key, ignored
     by the minimum and dropped after the aggregate; filtering them out first
@@ -41,7 +42,7 @@ def first_delivery(decoded: DataFrame, fields: dict[str, str]) -> DataFrame:
     known hash partitioning on ``(series_id, timestamp)``, which the feed
     join reuses without another shuffle.
     """
-    first_id = F.when(F.col("timestamp").isNotNull(), F.col("msg_id"))
+    first_id = F.when(F.col("timestamp").isNotNull(), F.expr(order))
     key = F.coalesce(F.col("timestamp"), F.expr(NO_TIME)).alias("timestamp")
     groups = decoded.groupBy("series_id", key)
     if len(fields) <= NARROW:

@@ -401,3 +401,37 @@ def actual_vs_forecast(scored: DataFrame, bundle: Bundle, keep: list[str] | None
         (F.col("predicted_price") - F.col("price_actual")).alias("error"),
         *(keep or []),
     )
+
+
+def forecasts_as_known(steps: DataFrame, bundle: Bundle) -> DataFrame:
+    """Forecast of each of ``steps(series_id, timestamp, price_actual, step,
+    known_at)`` from the latest earlier steps of its series that were known at
+    its time. ``window_end`` is the last of them; without a full window there
+    is no forecast. A task holds the hours of one series.
+    """
+    n = bundle.window_length
+    weights = np.asarray(bundle.weights, dtype=np.float64).ravel()
+    bias, y_scale, y_offset = bundle.bias, bundle.y_scale, bundle.y_offset
+
+    def replay(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("at", ignore_index=True)
+        at, known, values = rows["at"].to_numpy(), rows["known"].to_numpy(), np.stack(rows["step"].to_numpy())
+        windows, ends = np.full((len(rows), n), -1), [None] * len(rows)
+        for i in range(len(rows)):
+            # Few hours are late, so the window is rarely much longer than n.
+            start, found = i, ()
+            while len(found) < n and start:
+                start = max(i - 2 * max(i - start, n), 0)
+                found = start + np.flatnonzero(known[start:i] <= at[i])
+            if len(found):
+                ends[i] = int(at[found[-1]])
+            if len(found) >= n:
+                windows[i] = found[-n:]
+        full = windows[:, 0] >= 0
+        price = np.full(len(rows), None, dtype=object)
+        price[full] = (bias + values[windows[full]].reshape(full.sum(), len(weights)) @ weights) * y_scale + y_offset
+        return pd.DataFrame({"series_id": rows["series_id"], "at": at, "price_actual": rows["price_actual"], "end": pd.array(ends, "Int64"), "predicted_price": price})
+
+    micros = steps.select("series_id", F.unix_micros("timestamp").alias("at"), F.unix_micros("known_at").alias("known"), "price_actual", "step")
+    found = micros.groupBy("series_id").applyInPandas(replay, "series_id long, at long, price_actual double, end long, predicted_price double")
+    return found.select("series_id", F.timestamp_micros("at").alias("timestamp"), "price_actual", F.timestamp_micros("end").alias("window_end"), "predicted_price")

@@ -18,6 +18,11 @@ from pyspark.sql import types as T
 from hourcast.operators import forecast as FC
 
 UNITS = 8
+#: Training steps that a task makes on a batch of rows before weights are averaged, at least.
+LEAST_STEPS = 24
+#: A network counts as trained once its error on train examples is below this
+#: share of that of the best constant.
+FITTED = 0.75
 WEIGHT_SCHEMA = "gate int, unit int, position int, value double"
 
 
@@ -78,7 +83,7 @@ def scorer(bundle: FC.Bundle, weights: np.ndarray):
 
 def _trainer(weights: np.ndarray, steps: int, rate: float, batch: int, seed: int):
     """Task function: improves the weights on the examples of one partition."""
-    run = run_network()
+    run, least_steps = run_network(), LEAST_STEPS
 
     def gradient(x, y, w):
         units, flat = w.shape[1], w.reshape(4 * w.shape[1], -1)
@@ -99,8 +104,9 @@ def _trainer(weights: np.ndarray, steps: int, rate: float, batch: int, seed: int
         for part in parts:
             x, y = np.stack(part["window"].to_numpy()).reshape(len(part), steps, -1), part["label"].to_numpy()
             n += len(part)
-            order = dice.permutation(len(part))
-            for at in range(0, len(part), batch):
+            epochs = -(-least_steps * batch // max(len(part), 1))
+            order = np.concatenate([dice.permutation(len(part)) for _ in range(epochs)])
+            for at in range(0, len(order), batch):
                 some, step = order[at : at + batch], step + 1
                 g = gradient(x[some], y[some], w)
                 mean, square = 0.9 * mean + 0.1 * g, 0.99 * square + 0.01 * g * g
@@ -111,45 +117,45 @@ def _trainer(weights: np.ndarray, steps: int, rate: float, batch: int, seed: int
     return improve
 
 
-def squared_error(examples: DataFrame, weights: np.ndarray, steps: int) -> tuple[int, float]:
-    """Number of examples and mean squared error in scaled prices."""
+def squared_errors(examples: DataFrame, weights: np.ndarray, steps: int) -> dict[str, tuple[int, float]]:
+    """Number of examples and mean squared error in scaled prices per split."""
     run = run_network()
     width = weights.shape[2] - weights.shape[1] - 1
     score = FC.batch_matrix_udf(steps * width, lambda x: run(x.reshape(len(x), steps, width), weights)[0], T.DoubleType())
     error = score(F.col("window")) - F.col("label")
-    n, mean = examples.agg(F.count("*"), F.avg(error * error)).first()
-    return n, mean
+    return {row[0]: (row[1], row[2]) for row in examples.groupBy("split").agg(F.count("*"), F.avg(error * error)).collect()}
 
 
-def train(examples: DataFrame, width: int, steps: int, rounds: int = 40, parts: int = 8, patience: int = 8) -> np.ndarray | None:
+def train(examples: DataFrame, width: int, steps: int, rounds: int = 120, patience: int = 6) -> np.ndarray | None:
     """Trains on ``examples(split, window, label)`` with flattened windows.
 
     In each round every partition of the train examples improves the weights
     on its own, and their average, by number of examples, starts the next.
-    Training ends when the error on validation examples (train examples if
-    there are none) has not fallen for ``patience`` rounds; the best weights
-    are returned, or None without train examples. ``parts`` is part of the
-    model: the same examples and ``parts`` give the same weights on any
-    cluster. Only weights come back to the driver.
+    Once the network fits the train examples (see ``FITTED``), training ends
+    when the error on validation examples has not fallen for ``patience``
+    rounds, and the weights with the least are returned; None without train
+    examples. Other examples have no influence, and only weights come back to
+    the driver.
     """
-    fit = examples.where("split = 'train'").select("window", "label")
-    n = fit.count()
+    seen = examples.where("split IN ('train', 'validation')")
+    fit = seen.where("split = 'train'").select("window", "label")
+    n, spread = fit.agg(F.count("*"), F.var_pop("label")).first()
     if not n:
         return None
-    judged = examples.where("split = 'validation'")
-    judged = fit if judged.isEmpty() else judged
     weights = np.random.default_rng(7).normal(0, 0.2, (4, UNITS, width + UNITS + 1))
     weights[1, :, -1] += 1
-    best, least, since = weights, np.inf, 0
+    best, least, since = weights, (True, np.inf), 0
     for turn in range(rounds):
-        rate = 0.02 * 0.93**turn
-        found = fit.mapInPandas(_trainer(weights, steps, rate, 64, turn), "n long, weights array<double>")
+        found = fit.mapInPandas(_trainer(weights, steps, 0.01 * 0.98**turn, 64, turn), "n long, weights array<double>")
         summed = found.select("n", F.posexplode("weights")).groupBy("pos").agg((F.sum(F.col("n") * F.col("col")) / F.sum("n")).alias("w"))
         weights = np.array([row["w"] for row in sorted(summed.collect())]).reshape(weights.shape)
-        error = squared_error(judged, weights, steps)[1]
-        if error < least:
-            best, least, since = weights, error, 0
-        else:
+        errors = {split: error for split, (_, error) in squared_errors(seen, weights, steps).items()}
+        unfit = errors["train"] > FITTED**2 * spread
+        # Any network that fits beats one that does not.
+        rank = (unfit, errors["train"] if unfit else errors.get("validation", errors["train"]))
+        if rank < least:
+            best, least, since = weights, rank, 0
+        elif not least[0]:
             since += 1
             if since == patience:
                 break

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast import schema as S
+from hourcast.operators import curate as CU
 from hourcast.operators import forecast as FC
 from hourcast.operators import recurrent as RN
 from hourcast.plans import feeds
 from hourcast.session import read_table
+from hourcast.sources import messages as M
 
 
 def merged_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +85,24 @@ def batch_forecast(spark: SparkSession, data_dir: str, bundle_id: int = FC.DEFAU
     return rows.select(*S.KEYS, "predicted_price")
 
 
+def forecast_as_known(spark: SparkSession, data_dir: str, bundle_id: int = FC.DEFAULT_BUNDLE) -> DataFrame:
+    """Forecast of every complete row from only what had arrived by its hour,
+    to show how accurate live forecasts can be.
+
+    Of several messages for an hour the one sent first counts, and an hour is
+    known once both of its messages were sent.
+    """
+    b, arrived, order = bundle(spark, data_dir, bundle_id), {}, "struct(sent_at, msg_id)"
+    for feed, columns in (("energy", {S.curated_name(f): f for f in S.ENERGY_USED}), ("weather", {c: c for c in S.WEATHER_MEASURE_COLUMNS})):
+        decoded = M.decode(M.read_topic(spark, data_dir, feed), S.FEEDS[feed], columns.values())
+        arrived[feed] = CU.first_delivery(decoded, {name: CU.payload_field(f) for name, f in columns.items()} | {f"{feed}_sent": "sent_at"}, order)
+    energy = CU.finish_energy(arrived["energy"], [*S.ENERGY_COLUMNS, "energy_sent"])
+    weather = CU.finish_weather(arrived["weather"], [*S.WEATHER_COLUMNS, "weather_sent"])
+    merged = CU.join_feeds(energy, weather, [*S.MERGED_COLUMNS, "energy_sent", "weather_sent"])
+    steps = FC.with_steps(merged, b).where("complete").withColumn("known_at", F.greatest("energy_sent", "weather_sent"))
+    return FC.forecasts_as_known(steps, b)
+
+
 def lstm_forecast(spark: SparkSession, data_dir: str, weights: str | None = None) -> DataFrame:
     """Stored forecast of every merged row by a recurrent network over the
     windows of the default bundle. ``weights`` is the folder of a trained

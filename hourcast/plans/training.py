@@ -24,6 +24,8 @@ from hourcast.session import materialize, new_output_dir
 FEATURES = [c for c in S.MERGED_COLUMNS if c not in [*S.KEYS, "price_actual"] and not c.startswith("rain_3h_")]
 WINDOW = 24
 COMPONENTS = 8
+#: Examples of the recurrent network in a partition, about.
+PART_EXAMPLES = 5000
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,13 +64,15 @@ def train_lstm(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return spark.read.schema(RN.WEIGHT_SCHEMA).parquet(out_dir)
 
 
-def lstm_examples(spark: SparkSession, data_dir: str, parts: int = 8) -> DataFrame:
-    """Windows of the default bundle with the next scaled price and its split,
-    dealt to a fixed number of partitions in a fixed order."""
+def lstm_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows of the default bundle with the next scaled price and its split.
+    Their number alone decides over how many partitions they are dealt, and so
+    what a network learns from them."""
     merged = materialize(feeds.join_feeds(spark, data_dir))
     split = E.split_label(E.split_cutoffs(merged), F.col("label_timestamp"))
     examples = E.window_examples(FC.score_rows(merged, forecasting.bundle(spark, data_dir)))
-    dealt = examples.select(*S.KEYS, split.alias("split"), F.flatten("window").alias("window"), "label").repartition(parts, F.xxhash64(*S.KEYS))
+    examples = materialize(examples.select(*S.KEYS, split.alias("split"), F.flatten("window").alias("window"), "label"))
+    dealt = examples.repartition(1 + examples.count() // PART_EXAMPLES, F.xxhash64(*S.KEYS))
     return materialize(dealt.sortWithinPartitions(*S.KEYS))
 
 
@@ -76,8 +80,8 @@ def lstm_errors(spark: SparkSession, data_dir: str, weights: str) -> DataFrame:
     """Error of a stored network per split, in price units."""
     network, b = RN.load_weights(spark.read.schema(RN.WEIGHT_SCHEMA).parquet(weights)), forecasting.bundle(spark, data_dir)
     examples = lstm_examples(spark, data_dir)
-    found = [(name, *RN.squared_error(examples.where(F.col("split") == name), network, WINDOW)) for name in ("train", "validation", "test")]
-    return spark.createDataFrame([(name, n, mean**0.5 * b.y_scale) for name, n, mean in found if n], "split string, n long, rmse double")
+    found = RN.squared_errors(examples, network, WINDOW)
+    return spark.createDataFrame([(split, n, mean**0.5 * b.y_scale) for split, (n, mean) in found.items()], "split string, n long, rmse double")
 
 
 def _complete(merged: DataFrame) -> DataFrame:

@@ -70,3 +70,42 @@ def test_windows_are_last_complete_steps(spark, small_dir):
     assert windows.count() == counts.agg(F.sum("windows")).first()[0]
     row = windows.first()
     assert len(row.window) == 24 and all(len(s) == 9 for s in row.window)
+
+
+def test_forecasts_use_only_what_was_known(spark):
+    base, n = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), 3
+    late = {2: 5, 4: 30, 7: 9}
+    hour = lambda h: base + dt.timedelta(hours=h)
+    rows = [(1, hour(h), float(h), [1.0, float(h)], hour(h + late.get(h, 0))) for h in range(12)] + [(2, hour(0), 5.0, [1.0, 5.0], hour(0))]
+    steps = spark.createDataFrame(rows, "series_id long, timestamp timestamp, price_actual double, step array<double>, known_at timestamp")
+    found = {(r.series_id, r.timestamp.hour): (r.window_end and r.window_end.hour, r.predicted_price) for r in FC.forecasts_as_known(steps, mean_price_bundle(n)).collect()}
+    expected = {(2, 0): (None, None)}
+    for q in range(12):
+        known = [h for h in range(q) if h + late.get(h, 0) <= q]
+        expected[1, q] = (known[-1] if known else None, sum(known[-n:]) / n if len(known) >= n else None)
+    assert found.keys() == expected.keys()
+    for key, (end, price) in expected.items():
+        assert found[key][0] == end and (found[key][1] is None) == (price is None) and abs((found[key][1] or 0) - (price or 0)) < 1e-9
+
+
+def test_forecast_as_known_covers_complete_rows(spark, small_dir):
+    import pyarrow.parquet as pq
+
+    sent = {}
+    for topic, key in (("energy", "time"), ("weather", "dt_iso")):
+        path = f"{small_dir}/{topic}_msgs.parquet"
+        at = dict(zip(*(pq.read_table(path, columns=["msg_id", "sent_at"]).to_pydict().values())))
+        for msg_id, series, obj in R.decoded_messages(path):
+            ts = obj and R.parse_time(obj.get(key))
+            if ts:
+                hours = sent.setdefault((series, ts.replace(tzinfo=None)), {})
+                hours[topic] = min(hours.get(topic, at[msg_id]), at[msg_id])
+    known = {key: max(hours.values()).replace(tzinfo=None) for key, hours in sent.items() if len(hours) == 2}
+    rows = forecasting.forecast_as_known(spark, small_dir).collect()
+    complete = {}
+    for r in rows:
+        complete.setdefault(r.series_id, []).append(r.timestamp)
+    assert len(rows) > 2000
+    for r in rows:
+        usable = [t for t in complete[r.series_id] if t < r.timestamp and known[r.series_id, t] <= r.timestamp]
+        assert r.window_end == max(usable, default=None) and (r.predicted_price is None) == (len(usable) < 24)
