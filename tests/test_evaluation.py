@@ -1,11 +1,17 @@
 """Fitted scaler, PCA and least-squares forecaster against numpy on the same rows."""
 
+import datetime as dt
+from dataclasses import replace
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from hourcast.operators import evaluate as E
 from hourcast.operators import forecast as FC
+from hourcast.operators import importance as IM
 from hourcast.plans import evaluation, feeds, forecasting
+from hourcast.session import materialize
 
 
 def _train_matrix(spark, data_dir):
@@ -60,3 +66,46 @@ def test_forecaster_reaches_least_squares_minimum(spark, small_dir):
     got = {r.split: r for r in evaluation.fit_forecaster(spark, small_dir).collect()}
     assert got["train"].n == len(rows)
     assert abs(got["train"].rmse - best) <= 1e-3 * best
+
+
+def _rescored(merged, bundle):
+    error = F.col("error")
+    return tuple(FC.actual_vs_forecast(FC.score_rows(merged, bundle), bundle).agg(F.count("*"), F.sqrt(F.avg(error * error))).first())
+
+
+def test_importance_equals_scoring_rows_anew(spark, small_dir):
+    found = {(r.bundle_id, r.position): r for r in evaluation.feature_importance(spark, small_dir).collect()}
+    bundles = forecasting.bundles(spark, small_dir)
+    assert found.keys() == {(b, j) for b in bundles for j in range(1, 77)}
+    merged = materialize(feeds.join_feeds(spark, small_dir))
+    for bundle_id, position in [(101, 1), (101, 40), (102, 76), (103, 17)]:
+        bundle, row = bundles[bundle_id], found[bundle_id, position]
+        column = bundle.columns[position - 1]
+        mean = merged.where(FC.is_complete(bundle)).agg(F.avg(column)).first()[0]
+        held = merged.withColumn(column, F.when(FC.is_complete(bundle), F.lit(mean)))
+        assert row.feature == bundle.features[position - 1]
+        assert (row.n, row.rmse) == pytest.approx(_rescored(merged, bundle), rel=1e-9)
+        assert (row.n, row.rmse_without) == pytest.approx(_rescored(held, bundle), rel=1e-9)
+
+
+def test_importance_over_small_batches_gaps_and_short_series(spark):
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(s, base + dt.timedelta(hours=h), float(h * s % 7), None if h % 5 == 2 else float(h % 4), float(h * h % 11)) for s, hours in ((1, 30), (2, 3), (3, 17)) for h in range(hours)]
+    table = spark.createDataFrame(rows, "series_id long, timestamp timestamp, price_actual double, f1 double, f2 double")
+    bundle = FC.Bundle(1, "m", ["f1", "f2"], [1.0, 2.0], [3.0, 4.0], [0.1, 0.2], [[0.6, 0.8]], 1.0, 2.0, [[0.5, 0.1], [-0.3, 0.2], [0.7, 0.4]], 0.3)
+    means = table.where("f1 IS NOT NULL").agg(F.avg("f1"), F.avg("f2")).first()
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        found = {r.feature: r for r in IM.feature_importance(table, bundle).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    for feature, mean in zip(("f1", "f2"), means):
+        held = table.withColumn(feature, F.when(F.col("f1").isNotNull(), F.lit(mean)))
+        assert (found[feature].n, found[feature].rmse) == pytest.approx(_rescored(table, bundle))
+        assert found[feature].rmse_without == pytest.approx(_rescored(held, bundle)[1])
+    # Without weights for the components no feature matters; without windows there is nothing to report.
+    blind = replace(bundle, weights=[[0.0, w[1]] for w in bundle.weights])
+    assert all(r.rmse_without == pytest.approx(r.rmse, rel=1e-12) for r in IM.feature_importance(table, blind).collect())
+    assert IM.feature_importance(table.where("series_id = 2"), bundle).count() == 0
+    assert IM.feature_importance(table.limit(0), bundle).count() == 0
