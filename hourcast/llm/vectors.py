@@ -13,7 +13,7 @@ from hourcast.llm.tables import connected_components, stored
 
 #: Vectors on which cells are fitted, at most.
 SAMPLE = 20_000
-#: Vectors for which a cell is made, and the most cells (a fixed-size table in every task).
+#: Vectors of a label for which a cell is made, and the most cells of all labels (a fixed-size table in every task).
 CELL, MOST_CELLS = 2_000, 4_096
 #: Vectors compared with each other at once, on average at most.
 BLOCK = 2_000
@@ -41,14 +41,15 @@ def _matrix(column: pa.Array, dimensions: int) -> np.ndarray:
     return np.asarray(column.flatten(), np.float64).reshape(-1, dimensions)
 
 
-def similar_vectors(vectors: DataFrame, least: float = 0.93, margin: float = 0.2) -> DataFrame:
+def similar_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     """Links vectors of ``vectors(vec_id, embedding, label)`` whose labels are
     equal and whose cosine is at least ``least``.
 
-    Equal vectors are compared once. Spherical k-means, fitted on a bounded
-    sample in hash order, assigns every vector to a cell; a vector also visits
-    the cells whose centre is at most ``margin`` (in cosine) farther than its own, so
-    pairs across a border are found. Within a cell, blocks of vectors are
+    Equal vectors are compared once. Spherical k-means, fitted for each large
+    label on a bounded sample in hash order, assigns every vector to a cell. A
+    vector also visits each cell whose border is within half the distance that
+    linked vectors can be apart: of a linked pair across a border, at least one
+    is that near, so no link is lost. Within a cell, blocks of vectors are
     compared by matrix products in double precision; a large cell is split, and
     each pair of its blocks is a task of its own. A block returns counts and a
     few links that keep its groups together, never its pairs.
@@ -75,7 +76,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93, margin: float = 0.2
             F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.any_value("embedding").alias("embedding"), F.any_value("label").alias("label")
         ), "vectors",
     )
-    parts = [_cell_links(distinct.where(F.size("embedding") == n), n, count, least, margin) for n, count in distinct.groupBy(F.size("embedding")).count().collect()]
+    parts = [_cell_links(distinct.where(F.size("embedding") == n), n, count, least) for n, count in distinct.groupBy(F.size("embedding")).count().collect()]
     alone = rows.where("NOT usable").select(
         "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")
     )
@@ -97,22 +98,51 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93, margin: float = 0.2
     ).union(alone)
 
 
-def _cell_links(distinct: DataFrame, dimensions: int, count: int, least: float, margin: float) -> DataFrame:
+def label_centres(distinct: DataFrame, dimensions: int, count: int) -> dict[str, np.ndarray]:
+    """Cell centres for every label with enough vectors for two cells; the
+    others are one cell each. There are at most ``MOST_CELLS`` centres."""
+    size = max(CELL, count / MOST_CELLS)
+    large = distinct.groupBy("label").agg(F.floor(F.count("*") / size).cast("int").alias("cells")).where("cells > 1")
+    cells = {row["label"]: row["cells"] for row in large.collect()}
+    if not cells:
+        return {}
+    sample = distinct.join(F.broadcast(large), "label").select("label", F.xxhash64("first").alias("key"), "embedding").orderBy("key").limit(SAMPLE).toArrow()
+    labels = np.asarray(sample.column("label").to_pylist(), object)
+    rows = unit_rows(_matrix(sample.column("embedding").combine_chunks(), dimensions))
+    own = {label: rows[labels == label] for label in cells}
+    return {label: fit_cells(own[label], min(n, len(own[label]))) for label, n in cells.items() if len(own[label])}
+
+
+def _cell_links(distinct: DataFrame, dimensions: int, count: int, least: float) -> DataFrame:
     """``first, links, root`` for vectors of one length: how many vectors a
     block links a vector with, and the block's representative of its group."""
-    cells = int(min(max(count // CELL, 1), MOST_CELLS))
-    sample = distinct.select(F.xxhash64("first").alias("key"), "embedding").orderBy("key").limit(SAMPLE).toArrow()
-    centres = fit_cells(unit_rows(_matrix(sample.column("embedding").combine_chunks(), dimensions)), cells)
+    distinct = distinct.select("first", "copies", F.col("label").cast("string").alias("label"), "embedding")
+    centres = label_centres(distinct, dimensions, count)
+    cells = max(map(len, centres.values()), default=1)
+    half = np.sqrt(max(2 - 2 * least, 0)) / 2
+
+    def placed(part: pa.RecordBatch) -> pa.RecordBatch:
+        rows = unit_rows(_matrix(part.column("embedding"), dimensions))
+        labels = part.column("label").dictionary_encode()
+        codes = np.asarray(labels.indices)
+        home, lists = np.zeros(len(rows), np.int32), [[0]] * len(rows)
+        for code, label in enumerate(labels.dictionary.to_pylist()):
+            if label not in centres:
+                continue
+            members, middle = np.flatnonzero(codes == code), centres[label]
+            near = rows[members] @ middle.T
+            home[members] = near.argmax(axis=1)
+            apart = np.sqrt(np.maximum(2 - 2 * middle[home[members]] @ middle.T, 0))
+            visits = near.max(axis=1, keepdims=True) - near <= half * apart + 1e-9
+            for row, visited in zip(members, visits):
+                lists[row] = np.flatnonzero(visited)
+        arrays = [*part.columns, pa.array(home, pa.int32()), pa.array(lists, pa.list_(pa.int32()))]
+        return pa.RecordBatch.from_arrays(arrays, [*part.schema.names, "home", "visits"])
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                near = unit_rows(_matrix(part.column("embedding"), dimensions)) @ centres.T
-                visits = near >= near.max(axis=1, keepdims=True) - margin
-                home = pa.array(near.argmax(axis=1), pa.int32())
-                lists = pa.array([np.flatnonzero(v) for v in visits], pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([*part.columns, home, lists], [*part.schema.names, "home", "visits"])
+                yield placed(batch.slice(at, 1000))
 
     def compare(table: pa.Table) -> pa.Table:
         first, copies, home = (np.asarray(table.column(name)) for name in ("first", "copies", "home"))
@@ -145,9 +175,7 @@ def _cell_links(distinct: DataFrame, dimensions: int, count: int, least: float,
         return pa.table({"first": first[some], "links": links[some], "root": root[some]})
 
     columns = "first long, copies long, label string, embedding array<double>"
-    assigned = stored(
-        distinct.select("first", "copies", F.col("label").cast("string"), "embedding").mapInArrow(assign, f"{columns}, home int, visits array<int>"), "cells"
-    )
+    assigned = stored(distinct.mapInArrow(assign, f"{columns}, home int, visits array<int>"), "cells")
     visiting = assigned.withColumn("cell", F.explode("visits"))
     blocks = visiting.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = (
