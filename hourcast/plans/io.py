@@ -77,7 +77,8 @@ def emit_merged_messages(spark: SparkSession, data_dir: str, out_dir: str | None
 def decode_merged(messages: DataFrame, bundle: FC.Bundle) -> DataFrame:
     """Scorer-side decoding: parses merged messages and keeps those carrying
     the price and every model feature. Skipped messages are counted as the
-    observed metric ``skipped`` when the result is computed."""
+    observed metric ``skipped`` when the result is computed;
+    ``skipped_fields`` tells what they lack."""
     parsed = messages.select(files.json_decode(F.col("value"), S.merged_table_schema()).alias("m"))
     ok = F.col("m").isNotNull() & F.col("m.series_id").isNotNull() & F.col("m.timestamp").isNotNull()
     ok = ok & F.col("m.price_actual").isNotNull()
@@ -93,6 +94,35 @@ def decode_merged_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_merged(emit_merged_messages(spark, data_dir), forecasting.bundle(spark, data_dir))
 
 
+def skipped_fields(messages: DataFrame, bundle: FC.Bundle) -> DataFrame:
+    """Counts the merged messages that ``decode_merged`` skips, by what they lack.
+
+    Per series and lacking field: ``n_skipped`` messages without it, and
+    ``n_alone`` of them that lack nothing else, which filling this one field
+    would save. The row whose ``field`` is NULL counts all skipped messages of
+    the series. Messages that are not JSON or have no series or time count
+    for series NULL, with no field.
+    """
+    needed = ["price_actual", *(c for c in bundle.columns if c != "price_actual")]
+    parsed = messages.select(files.json_decode(F.col("value"), S.merged_table_schema()).alias("m"))
+    usable = F.col("m.series_id").isNotNull() & F.col("m.timestamp").isNotNull()
+    lacking = F.array_compact(F.array(*[F.when(F.col(f"m.`{c}`").isNull(), F.lit(c)) for c in needed]))
+    found = parsed.select(F.when(usable, F.col("m.series_id")).alias("series_id"), F.when(usable, lacking).otherwise(F.array().cast("array<string>")).alias("lacking"))
+    # Complete messages drop out of the counts, not before: a filter would parse each message once per field.
+    skipped = F.col("series_id").isNull() | (F.size("lacking") > 0)
+    each = found.select(
+        "series_id", skipped.alias("skipped"), (skipped & (F.size("lacking") <= 1)).alias("alone"),
+        F.explode(F.concat(F.array(F.lit(None).cast("string")), "lacking")).alias("field"),
+    )
+    counts = each.groupBy("series_id", "field").agg(F.count_if("skipped").alias("n_skipped"), F.count_if("alone").alias("n_alone"))
+    return counts.where("n_skipped > 0")
+
+
+def skipped_merged_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many merged messages the scorer cannot use, and which fields they lack."""
+    return skipped_fields(emit_merged_messages(spark, data_dir), forecasting.bundle(spark, data_dir))
+
+
 SERVING_TABLES = {
     "energy": S.energy_table_schema,
     "weather": S.weather_table_schema,
