@@ -109,3 +109,9 @@ def test_importance_over_small_batches_gaps_and_short_series(spark):
     assert all(r.rmse_without == pytest.approx(r.rmse, rel=1e-12) for r in IM.feature_importance(table, blind).collect())
     assert IM.feature_importance(table.where("series_id = 2"), bundle).count() == 0
     assert IM.feature_importance(table.limit(0), bundle).count() == 0
+
+
+def test_conditions_on_complete_rows_do_not_parse_payloads_again(spark, tiny_dir):
+    for job in (evaluation.fit_scaler, forecasting.scaled_features, forecasting.step_vectors, forecasting.forecast_as_known):
+        plan = job(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+        assert max(node.count("from_json") for node in plan.splitlines()) <= 1
