@@ -248,3 +248,21 @@ def test_day_ahead_benchmark(spark, small_dir):
     assert found.keys() == errors.keys()
     for key, e in errors.items():
         assert found[key] == pytest.approx((len(e), rms(e), np.mean(np.abs(e)), np.mean(e)), rel=1e-6, abs=1e-9)
+
+
+def test_large_partitions_need_fewer_passes(spark, monkeypatch):
+    # Noise made up for the test, to which no network fits, so that training goes on to the end.
+    dice, passes, trainer = np.random.default_rng(1), [], RN._trainer
+    rows = [("train", [float(v) for v in dice.normal(size=10)], float(v)) for v in dice.normal(size=400)]
+    examples = spark.createDataFrame(rows, "split string, window array<double>, label double").coalesce(1)
+    monkeypatch.setattr(RN, "ROUND_EXAMPLES", 50)
+    monkeypatch.setattr(RN, "_trainer", lambda *given: passes.append(given) or trainer(*given))
+    assert RN.train(examples, 2, 5, rounds=60) is not None
+    assert len(passes) <= 60 * 50 // 400 + 1
+
+
+def test_examples_are_dealt_over_a_bounded_number_of_partitions(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(training, "PART_EXAMPLES", 20)
+    monkeypatch.setattr(training, "MOST_PARTS", 3)
+    few = training.lstm_examples(spark, tiny_dir)
+    assert few.count() > 60 and few.rdd.getNumPartitions() == 3
