@@ -113,6 +113,18 @@ def test_late_rows_are_counted(spark, tmp_path):
     assert sorted(r.timestamp.day for r in spark.read.parquet(f"{tmp_path}/out/energy").collect()) == [10, 19, 20, 21]
 
 
+def test_hours_seen_on_many_days_share_one_state(spark, tmp_path):
+    # Messages made up for the test: one hour on each of 20 days, all sent twice.
+    rows = [(i, 1, None, None, bytearray(f'{{"time": "2024-01-{i % 20 + 1:02d} 05:00:00+00:00", "price actual": {i}}}'.encode())) for i in range(40)]
+    spark.createDataFrame([], M.MESSAGE_SCHEMA).write.parquet(f"{tmp_path}/weather")
+    for sent in (rows[:30], rows[30:]):
+        spark.createDataFrame(sent, M.MESSAGE_SCHEMA).write.mode("append").parquet(f"{tmp_path}/energy")
+        queries = SI.start_ingest(spark, f"{tmp_path}/energy", f"{tmp_path}/weather", f"{tmp_path}/out", f"{tmp_path}/checkpoints", "3650 days")
+        SI.await_all(queries)
+        assert queries[0].lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    assert sorted(r.price_actual for r in spark.read.parquet(f"{tmp_path}/out/energy").collect()) == list(range(20))
+
+
 def test_weather_stream_reads_a_table_of_part_files(spark, tiny_dir):
     folder = tempfile.mkdtemp(prefix="parts-")
     spark.read.parquet(f"{tiny_dir}/weather_msgs.parquet").repartition(3).write.parquet(f"{folder}/weather_msgs.parquet")
