@@ -7,8 +7,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from hourcast import schema as S
 from hourcast.plans import feeds, forecasting, io, quality, streams
 from hourcast.sources import messages as M
+from hourcast.streaming import forecast as SF
 from hourcast.streaming import ingest as SI
 from hourcast.streaming import live
 
@@ -83,6 +85,16 @@ def test_live_job_equals_the_batch_jobs_across_restarts(spark, tiny_dir, tmp_pat
     assert "batch 0" in capfd.readouterr().out
 
 
+def test_streams_parse_each_message_once_to_find_its_time(spark, tiny_dir, tmp_path):
+    io.emit_merged_messages(spark, tiny_dir, f"{tmp_path}/messages/0")
+    published = SF.published_rows(spark, f"{tmp_path}/messages")
+    timed = SI.timed_messages(SI.topic_source(spark, _inbox(tiny_dir, "energy_msgs")), S.ENERGY)
+    for name, rows in (("published", published), ("timed", timed)):
+        query = rows.writeStream.format("noop").option("checkpointLocation", f"{tmp_path}/{name}").trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert query._jsq.explainInternal(False).count("from_json(") == 1
+
+
 def test_a_repeated_batch_is_published_once(spark, tmp_path):
     publish = SI.publisher(str(tmp_path))
     rows = spark.range(5)
