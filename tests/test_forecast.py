@@ -4,6 +4,7 @@ import datetime as dt
 
 import numpy as np
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hourcast.operators import forecast as FC
 from hourcast.plans import feeds, forecasting
@@ -109,3 +110,11 @@ def test_forecast_as_known_covers_complete_rows(spark, small_dir):
     for r in rows:
         usable = [t for t in complete[r.series_id] if t < r.timestamp and known[r.series_id, t] <= r.timestamp]
         assert r.window_end == max(usable, default=None) and (r.predicted_price is None) == (len(usable) < 24)
+
+
+def test_windows_are_scored_in_the_memory_of_their_batch(spark):
+    rows = spark.createDataFrame([(1, [1.0, 2.0]), (2, None), (3, [3.0, 4.0])], "id int, v array<double>").coalesce(1)
+    copied = FC.batch_matrix_udf(2, lambda x: x.sum(axis=1) + 100 * x.flags.owndata, T.DoubleType())
+    doubled = FC.batch_matrix_udf(2, lambda x: x * 2, T.ArrayType(T.DoubleType()))
+    found = rows.select("id", copied("v"), doubled("v")).orderBy("id").collect()
+    assert [tuple(r) for r in found] == [(1, 3.0, [2.0, 4.0]), (2, None, None), (3, 7.0, [6.0, 8.0])]
