Link near-duplicate vectors without work on the pairs that are far apart

Symptom: near_duplicate_vectors spent most of its Python time comparing blocks of vectors, though few of them are near another one.
Evidence: over 0.02 GB, Python took 468 CPU seconds a GB. In a block of 2,000 vectors the matrix product took 20 of 125 ms; the rest went into matrices over all pairs.
Fix: after the product, only vectors that are near another one take part in counting links and finding groups. A block in which all are near works as before.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 305 -> 256 s, shuffle 0.14 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.18 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 103 -> 68 MB; at 6 GB of input CPU 10462 -> 966 s, shuffle 6.55 -> 4.67 GB, spill 77.80 -> 0.00 GB, read 2.60 -> 1.79 GB, longest task 175 -> 10 s, peak JVM execution memory of a task 1309 -> 386 MB; with hot keys, at 0.6 GB of input CPU 239 -> 241 s, shuffle 0.10 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.16 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 103 -> 69 MB.

@@ -155,12 +155,16 @@ def _cell_links(distinct: DataFrame, dimensions: int, count: int, least: float)
         rows = unit_rows(_matrix(table.column("embedding").combine_chunks(), dimensions))
         a = np.flatnonzero(block == low)
         b = a if low == high else np.flatnonzero(block == high)
+        near = rows[a] @ rows[b].T >= least
+        if low == high:
+            np.fill_diagonal(near, False)
+        # Most vectors are near no other one; only those that are take part in what follows.
+        some_a, some_b = near.any(axis=1), near.any(axis=0)
+        near, a, b = near[np.ix_(some_a, some_b)], a[some_a], b[some_b]
         # A pair at home in two cells meets in each that the other visits; the lower cell counts it.
         resident_a, resident_b = home[a] == cell, home[b] == cell
         meets = lambda own, other, is_own, is_other: is_own[:, None] & (is_other | ~visits[np.ix_(own, home[other])] | (cell < home[other]))
-        near = (rows[a] @ rows[b].T >= least) & (meets(a, b, resident_a, resident_b) | meets(b, a, resident_b, resident_a).T)
-        if low == high:
-            np.fill_diagonal(near, False)
+        near &= meets(a, b, resident_a, resident_b) | meets(b, a, resident_b, resident_a).T
         links = np.zeros(len(first), np.int64)
         links[a] = near @ copies[b]
         if low != high:
