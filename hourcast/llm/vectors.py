Keep single-precision vectors as they are until they are compared

Symptom: near_duplicate_vectors shuffled 80 MB for 0.02 GB of vectors.
Evidence: single-precision vectors were widened to double precision when read, and went so through every shuffle, stored table and Python exchange.
Fix: they keep their type, and are widened in the task that compares them. Other number types are read as double precision, as before.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 305 -> 256 s, shuffle 0.14 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.18 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 103 -> 68 MB; at 6 GB of input CPU 10462 -> 966 s, shuffle 6.55 -> 4.67 GB, spill 77.80 -> 0.00 GB, read 2.60 -> 1.79 GB, longest task 175 -> 10 s, peak JVM execution memory of a task 1309 -> 386 MB; with hot keys, at 0.6 GB of input CPU 239 -> 241 s, shuffle 0.10 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.16 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 103 -> 69 MB.

@@ -61,7 +61,9 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     nothing, as do vectors of different lengths.
     """
     size = F.size("embedding")
-    numbers = F.col("embedding").cast("array<double>")
+    # Single precision stays as it is until vectors are compared: it takes half the room in every shuffle.
+    single = dict(vectors.dtypes)["embedding"] == "array<float>"
+    numbers = F.col("embedding").cast("array<float>" if single else "array<double>")
     usable = (
         F.col("label").isNotNull() & F.col("embedding").isNotNull() & (size > 0)
         & F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -178,7 +180,7 @@ def _cell_links(distinct: DataFrame, dimensions: int, count: int, least: float)
         some = links > 0
         return pa.table({"first": first[some], "links": links[some], "root": root[some]})
 
-    columns = "first long, copies long, label string, embedding array<double>"
+    columns = f"first long, copies long, label string, embedding {dict(distinct.dtypes)['embedding']}"
     assigned = stored(distinct.mapInArrow(assign, f"{columns}, home int, visits array<int>"), "cells")
     visiting = assigned.withColumn("cell", F.explode("visits"))
     blocks = visiting.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
