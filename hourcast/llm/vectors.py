Draw the vectors that cells are fitted on without sorting them all

Symptom: near_duplicate_vectors sent up to 20,000 vectors from every partition to one task, which kept 20,000 of them to fit cells on.
Evidence: this was 14 of the 57 MB shuffled over 0.02 GB, and it grows with the number of partitions. Counts by label were computed twice for it.
Fix: each task keeps its share of the sample by hash and sends only that. The counts by label are reused.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 305 -> 256 s, shuffle 0.14 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.18 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 103 -> 68 MB; at 6 GB of input CPU 10462 -> 966 s, shuffle 6.55 -> 4.67 GB, spill 77.80 -> 0.00 GB, read 2.60 -> 1.79 GB, longest task 175 -> 10 s, peak JVM execution memory of a task 1309 -> 386 MB; with hot keys, at 0.6 GB of input CPU 239 -> 241 s, shuffle 0.10 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.16 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 103 -> 69 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hourcast.llm.tables import connected_components, stored
 
-#: Vectors on which cells are fitted, at most.
+#: Vectors on which cells are fitted, about: a larger table is sampled by hash.
 SAMPLE = 20_000
 #: Vectors of a label for which a cell is made, and the most cells of all labels (a fixed-size table in every task).
 CELL, MOST_CELLS = 2_000, 4_096
@@ -46,7 +46,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     equal and whose cosine is at least ``least``.
 
     Equal vectors are compared once. Spherical k-means, fitted for each large
-    label on a bounded sample in hash order, assigns every vector to a cell. A
+    label on a sample of bounded size, assigns every vector to a cell. A
     vector also visits each cell whose border is within half the distance that
     linked vectors can be apart: of a linked pair across a border, at least one
     is that near, so no link is lost. Within a cell, blocks of vectors are
@@ -104,11 +104,13 @@ def label_centres(distinct: DataFrame, dimensions: int, count: int) -> dict[str,
     """Cell centres for every label with enough vectors for two cells; the
     others are one cell each. There are at most ``MOST_CELLS`` centres."""
     size = max(CELL, count / MOST_CELLS)
-    large = distinct.groupBy("label").agg(F.floor(F.count("*") / size).cast("int").alias("cells")).where("cells > 1")
-    cells = {row["label"]: row["cells"] for row in large.collect()}
-    if not cells:
+    large = distinct.groupBy("label").agg(F.count("*").alias("members"), F.floor(F.count("*") / size).cast("int").alias("cells")).where("cells > 1").collect()
+    if not large:
         return {}
-    sample = distinct.join(F.broadcast(large), "label").select("label", F.xxhash64("first").alias("key"), "embedding").orderBy("key").limit(SAMPLE).toArrow()
+    cells = {row["label"]: row["cells"] for row in large}
+    # A share by hash: every task sends only its part of the sample, and nothing is sorted.
+    drawn = F.pmod(F.xxhash64("embedding"), F.lit(sum(row["members"] for row in large))) < SAMPLE
+    sample = distinct.where(F.col("label").isin(list(cells)) & drawn).select("label", "embedding").toArrow()
     labels = np.asarray(sample.column("label").to_pylist(), object)
     rows = unit_rows(_matrix(sample.column("embedding").combine_chunks(), dimensions))
     own = {label: rows[labels == label] for label in cells}
