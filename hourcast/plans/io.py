@@ -63,10 +63,16 @@ def publish_feed_messages(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def published(rows: DataFrame, out_dir: str, keep_nulls: bool) -> DataFrame:
     """Writes each row as one JSON message to a new text folder and returns the
-    messages read back from it, each with its key."""
+    messages read back from it, each with its key.
+
+    The key columns are written first, so they are parsed from the start of a
+    message, without the many fields behind them. ``rows`` holds only numbers
+    besides the keys: no value has a comma."""
+    rows = rows.select(*S.KEYS, *[c for c in rows.columns if c not in S.KEYS])
     files.text_sink(rows.select(files.json_text(rows, keep_nulls).alias("value")), out_dir)
     keys = T.StructType([rows.schema[key] for key in S.KEYS])
-    return rows.sparkSession.read.text(out_dir).select(files.json_decode(F.col("value"), keys).alias("k"), "value").select("k.*", "value")
+    start = F.concat(F.substring_index("value", ",", len(S.KEYS)), F.lit("}"))
+    return rows.sparkSession.read.text(out_dir).select(files.json_decode(start, keys).alias("k"), "value").select("k.*", "value")
 
 
 def emit_merged_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

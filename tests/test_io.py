@@ -38,6 +38,22 @@ def test_published_energy_keeps_nulls_and_parses_back(spark, tiny_dir):
     assert same_rows(back, energy)
 
 
+def test_message_keys_are_read_from_the_start_alone(spark, tmp_path):
+    import datetime as dt
+
+    hour = dt.datetime(2024, 1, 1, 5, 0, 0, 250, tzinfo=dt.timezone.utc)
+    keys = [(1, hour), (1, hour), (-7, None), (None, hour), (None, None)]
+    values = [(1.5, 2), (None, 3), (float("nan"), None), (None, None)]
+    # The keys stand last in the table, which must not matter.
+    rows = spark.createDataFrame([(*v, *k) for k in keys for v in values], "price double, load int, series_id long, timestamp timestamp")
+    for keep_nulls in (True, False):
+        found = io.published(rows, f"{tmp_path}/{keep_nulls}", keep_nulls)
+        whole = found.select(files.json_decode(F.col("value"), rows.schema).alias("r")).select("r.*")
+        assert same_rows(found.select(*S.KEYS), rows.select(*S.KEYS)) and same_rows(whole, rows)
+        parsed = found._jdf.queryExecution().optimizedPlan().toString()
+        assert parsed.count("from_json") == parsed.count("substring_index") > 0
+
+
 def test_topic_reading_resumes_after_committed_position(spark, tiny_dir):
     import tempfile
 
