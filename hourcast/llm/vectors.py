Compare the vectors that visit a cell only with those at home there

Symptom: near_duplicate_vectors grew much faster than its table. With ten times the vectors (512,820; 6 local cores) it took 312 s, 1,328 JVM and 872 Python CPU seconds, and spilled 22 GB.
Evidence: comparing blocks took 1,456 of 1,638 seconds of task time. Every vector visits several cells, and all visitors of a cell were sent to each other, though such pairs never count there.
Fix: vectors at home in a cell get blocks of their own, which meet all blocks. Blocks of visitors meet only them.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 305 -> 256 s, shuffle 0.14 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.18 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 103 -> 68 MB; at 6 GB of input CPU 10462 -> 966 s, shuffle 6.55 -> 4.67 GB, spill 77.80 -> 0.00 GB, read 2.60 -> 1.79 GB, longest task 175 -> 10 s, peak JVM execution memory of a task 1309 -> 386 MB; with hot keys, at 0.6 GB of input CPU 239 -> 241 s, shuffle 0.10 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.16 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 103 -> 69 MB.

@@ -117,6 +117,27 @@ def label_centres(distinct: DataFrame, dimensions: int, count: int) -> dict[str,
     return {label: fit_cells(own[label], min(n, len(own[label]))) for label, n in cells.items() if len(own[label])}
 
 
+def paired_blocks(assigned: DataFrame) -> DataFrame:
+    """Deals vectors out to pairs of blocks, ``low`` and ``high``, of every
+    ``cell`` they visit, so that each vector at home there meets all others once.
+
+    Vectors at home in a cell fill its first blocks and meet those of all
+    others; guests meet only them, not each other.
+    """
+    visiting = assigned.withColumn("cell", F.explode("visits"))
+    at_home, key = F.col("home") == F.col("cell"), F.xxhash64("first")
+    blocks = visiting.groupBy("label", "cell").agg(
+        F.ceil(F.count_if(at_home) / BLOCK).cast("int").alias("own"), F.ceil(F.count_if(~at_home) / BLOCK).cast("int").alias("guests")
+    ).where("own > 0")
+    return (
+        visiting.join(blocks, ["label", "cell"])
+        .withColumn("block", F.when(at_home, F.pmod(key, "own")).otherwise(F.col("own") + F.pmod(key, "guests")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(at_home, F.col("own") + F.col("guests")).otherwise(F.col("own")) - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("own", "guests", "other")
+    )
+
+
 def _cell_links(distinct: DataFrame, dimensions: int, count: int, least: float) -> DataFrame:
     """``first, links, root`` for vectors of one length: how many vectors a
     block links a vector with, and the block's representative of its group."""
@@ -165,10 +186,8 @@ def _cell_links(distinct: DataFrame, dimensions: int, count: int, least: float)
         # Most vectors are near no other one; only those that are take part in what follows.
         some_a, some_b = near.any(axis=1), near.any(axis=0)
         near, a, b = near[np.ix_(some_a, some_b)], a[some_a], b[some_b]
-        # A pair at home in two cells meets in each that the other visits; the lower cell counts it.
-        resident_a, resident_b = home[a] == cell, home[b] == cell
-        meets = lambda own, other, is_own, is_other: is_own[:, None] & (is_other | ~visits[np.ix_(own, home[other])] | (cell < home[other]))
-        near &= meets(a, b, resident_a, resident_b) | meets(b, a, resident_b, resident_a).T
+        # All of a are at home here. A pair at home in two cells meets in each that the other visits; the lower cell counts it.
+        near &= (home[b] == cell) | ~visits[np.ix_(a, home[b])] | (cell < home[b])
         links = np.zeros(len(first), np.int64)
         links[a] = near @ copies[b]
         if low != high:
@@ -184,13 +203,4 @@ def _cell_links(distinct: DataFrame, dimensions: int, count: int, least: float)
 
     columns = f"first long, copies long, label string, embedding {dict(distinct.dtypes)['embedding']}"
     assigned = stored(distinct.mapInArrow(assign, f"{columns}, home int, visits array<int>"), "cells")
-    visiting = assigned.withColumn("cell", F.explode("visits"))
-    blocks = visiting.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = (
-        visiting.join(blocks, ["label", "cell"])
-        .withColumn("block", F.pmod(F.xxhash64("first"), "blocks").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
-    )
-    return dealt.groupBy("label", "cell", "low", "high").applyInArrow(compare, "first long, links long, root long")
+    return paired_blocks(assigned).groupBy("label", "cell", "low", "high").applyInArrow(compare, "first long, links long, root long")
